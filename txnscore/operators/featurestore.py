@@ -171,11 +171,13 @@ class FeatureStore:
                 self.spark.sql(f"DROP TABLE IF EXISTS {self._q(t.name)}")
 
     # ------------------------------------------------------------- validate
-    def _align(self, spec: FeatureTableSpec, df: DataFrame, extra: list | None = None) -> DataFrame:
+    def _align(self, spec: FeatureTableSpec, df: DataFrame, extra: list | None = None,
+               ignore: list[str] | None = None) -> DataFrame:
         """Source columns by name (ignoring case) in table order; absent ones NULL."""
-        by_lower = {c.lower(): c for c in df.columns}
+        skip = {c.lower() for c in (ignore or [])}
+        by_lower = {c.lower(): c for c in df.columns if c.lower() not in skip}
         known = {f.name.lower() for f in spec.schema.fields}
-        unknown = [c for c in df.columns if c.lower() not in known]
+        unknown = [c for c in df.columns if c.lower() not in known and c.lower() not in skip]
         if unknown:
             raise FeatureTableError(
                 f"source columns {unknown} are not in feature table {spec.name}")
@@ -252,21 +254,14 @@ class FeatureStore:
         """Write one micro-batch of changes; rewriting the same batch id replaces it.
 
         ``order`` names a numeric column ranking rows of one key inside the
-        batch (the greater wins); without it, and without a sequence column in
-        the spec, the batch's keys must be unique.
+        batch (the greater is later); without it, and without a sequence
+        column in the spec, the batch's keys must be unique. Rows are written
+        as they come; reads decide which one is current.
         """
         spec = self.get_table(name)
-        seq = F.col(order).cast("bigint") if order else F.lit(0).cast("bigint")
-        rows = self._align(spec, df.drop(order) if order else df, extra=[seq.alias(SEQ_COL)])
-        if order or spec.sequence_by:
-            self.validate_source(spec, rows, allow_duplicates=True)
-            cols = [f.name for f in spec.schema.fields] + [SEQ_COL]
-            ranking = ([F.col(spec.sequence_by)] if spec.sequence_by else []) + [
-                F.col(SEQ_COL), F.xxhash64(*[F.col(f"`{c}`") for c in cols])]
-            best = F.max_by(F.struct(*[F.col(f"`{c}`") for c in cols]), F.struct(*ranking))
-            rows = rows.groupBy(*spec.keys).agg(best.alias("_r")).select("_r.*")
-        else:
-            self.validate_source(spec, rows)
+        seq = (F.col(order) if order else F.lit(0)).cast("bigint").alias(SEQ_COL)
+        rows = self._align(spec, df, extra=[seq], ignore=[order] if order else [])
+        self.validate_source(spec, rows, allow_duplicates=bool(order or spec.sequence_by))
         tbl = f"{self.database}.{name}__changes"
         out = rows.withColumn(BATCH_COL, F.lit(int(batch_id)).cast("bigint"))
         if not self.spark.catalog.tableExists(tbl):
@@ -274,20 +269,37 @@ class FeatureStore:
         self.spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
         out.write.mode("overwrite").insertInto(tbl)
 
-    def read_table(self, name: str) -> DataFrame:
-        """Current rows: the snapshot, with change-log rows replacing their keys."""
+    def read_table(self, name: str, keys: DataFrame | None = None) -> DataFrame:
+        """Current rows: the snapshot, with change-log rows replacing their keys.
+
+        Among change rows of a key, the latest (by batch, then order) wins,
+        where a row that repeats an earlier one verbatim counts at its first
+        appearance, so a replayed old record never rolls a key back. With a
+        sequence column, the greatest sequence wins first. ``keys`` limits
+        the read to the primary keys it holds (a semi-join).
+        """
         spec = self.get_table(name)
         base = self.spark.table(self._snap(spec.name, spec.snapshot))
         tbl = f"{self.database}.{name}__changes"
+        pks = list(spec.primary_keys)
+        if keys is not None:
+            base = base.join(keys.select(*pks).distinct(), pks, "left_semi")
         if not self.spark.catalog.tableExists(tbl):
             return base
         cols = [f.name for f in spec.schema.fields]
         changes = self.spark.table(tbl)
-        both = (base.withColumn(BATCH_COL, F.lit(-1).cast("bigint"))
-                .withColumn(SEQ_COL, F.lit(0.0))
-                .unionByName(changes))
-        order = ([F.col(spec.sequence_by)] if spec.sequence_by else []) + [F.col(BATCH_COL), F.col(SEQ_COL)]
-        return self._resolve(spec, both, order).select(*[F.col(f"`{c}`") for c in cols])
+        if keys is not None:
+            changes = changes.join(keys.select(*pks).distinct(), pks, "left_semi")
+        both = (base.withColumn(SEQ_COL, F.lit(0).cast("bigint"))
+                .withColumn(BATCH_COL, F.lit(-1).cast("bigint"))
+                .unionByName(changes)
+                .withColumn("_h", F.xxhash64(*[F.col(f"`{c}`") for c in cols])))
+        first_seen = both.groupBy(*spec.keys, "_h").agg(
+            F.min(F.struct(F.col(BATCH_COL), F.col(SEQ_COL))).alias("_first"),
+            F.first(F.struct(*[F.col(f"`{c}`") for c in cols])).alias("_r"))
+        order = ([F.col(f"_r.{spec.sequence_by}")] if spec.sequence_by else []) + [F.col("_first"), F.col("_h")]
+        best = F.max_by(F.col("_r"), F.struct(*order))
+        return first_seen.groupBy(*spec.keys).agg(best.alias("_r")).select("_r.*")
 
     def compact(self, name: str) -> None:
         """Fold the change log into a new snapshot."""

@@ -242,3 +242,17 @@ UNION ALL
 SELECT s.model_name, s.version, 'Archived', req.req_at FROM stage_now s, req
 WHERE s.model_name = req.model_name AND s.stage = 'Production' AND s.version <> req.version
   AND NOT (SELECT yes FROM noop)"""
+
+
+def label_metrics(labels: DataFrame, features: DataFrame, model) -> DataFrame:
+    """Unrounded weighted P/R/F1, fraud-class P/R and the scored row count of every label row."""
+    agg = labels.groupBy(KEY, LABEL).agg(F.count(F.lit(1)).alias("copies"))
+    scored = score_keys(agg, features, model)
+    pc = metrics.per_class_metrics(
+        metrics.confusion_counts(scored, label=LABEL, prediction=PREDICTION, weight="copies"))
+    weighted = metrics.weighted_metrics(pc).unpivot([], ["precision", "recall", "f1"], "metric", "value")
+    fraud = (pc.where(F.col("class") == 1)
+             .select(F.col("precision").alias("fraud_precision"), F.col("recall").alias("fraud_recall"),
+                     F.col("n").cast("double").alias("rows"))
+             .unpivot([], ["fraud_precision", "fraud_recall", "rows"], "metric", "value"))
+    return weighted.unionByName(fraud)
