@@ -27,6 +27,7 @@ from txnscore.schema import TABLE_FEATURES
 # A version with more nodes than this is not compiled into one expression;
 # the bound also caps what is collected to the driver and broadcast.
 MAX_EXPRESSION_NODES = 20_000
+NULL_DOUBLE = "CAST(NULL AS DOUBLE)"
 
 
 @dataclass
@@ -89,15 +90,16 @@ class TreeEnsemble:
         return ens
 
     def validate(self) -> None:
+        """Reject split features the model's inputs lack.
+
+        Gaps in a tree (a missing child, a leaf without a value) are not
+        errors: a path ending there gives the tree no value, so the score is
+        NULL and the row is not flagged.
+        """
         for t in self.trees:
-            if 0 not in t.nodes:
-                raise ValueError(f"tree {t.tree_id} of {self.model_name} v{self.version} has no root")
             for nid, nd in t.nodes.items():
-                if nd.feature is not None:
-                    if nd.left not in t.nodes or nd.right not in t.nodes:
-                        raise ValueError(f"tree {t.tree_id} node {nid} points to a missing child")
-                elif nd.leaf_value is None:
-                    raise ValueError(f"tree {t.tree_id} node {nid} is neither split nor leaf")
+                if nd.feature is not None and nd.feature not in self.features:
+                    raise ValueError(f"tree {t.tree_id} node {nid} splits on unknown feature {nd.feature!r}")
 
     # ------------------------------------------------------------- SQL text
     @staticmethod
@@ -116,13 +118,16 @@ class TreeEnsemble:
         fill = self._lit(self.fill_values[feature])
         return f"(CASE WHEN {v} IS NULL OR isnan({v}) THEN {fill} ELSE {v} END)"
 
-    def _tree_sql(self, tree: Tree, node_id: int, refs: dict[str, str]) -> str:
-        nd = tree.nodes[node_id]
+    def _tree_sql(self, tree: Tree, node_id: int | None, refs: dict[str, str], depth: int = 0) -> str:
+        nd = tree.nodes.get(node_id) if node_id is not None else None
+        if nd is None or depth > len(tree.nodes):
+            return NULL_DOUBLE
         if nd.feature is None:
-            return self._lit(tree.weight * float(nd.leaf_value))
-        return (f"(CASE WHEN {refs[nd.feature]} <= {self._lit(float(nd.threshold))} "
-                f"THEN {self._tree_sql(tree, nd.left, refs)} "
-                f"ELSE {self._tree_sql(tree, nd.right, refs)} END)")
+            return NULL_DOUBLE if nd.leaf_value is None else self._lit(tree.weight * float(nd.leaf_value))
+        threshold = NULL_DOUBLE if nd.threshold is None else self._lit(float(nd.threshold))
+        return (f"(CASE WHEN {refs[nd.feature]} <= {threshold} "
+                f"THEN {self._tree_sql(tree, nd.left, refs, depth + 1)} "
+                f"ELSE {self._tree_sql(tree, nd.right, refs, depth + 1)} END)")
 
     def used_features(self) -> list[str]:
         used = {nd.feature for t in self.trees for nd in t.nodes.values() if nd.feature}
@@ -164,20 +169,27 @@ class TreeEnsemble:
         index = {f: i for i, f in enumerate(self.features)}
         out = []
         for t in self.trees:
-            size = max(t.nodes) + 1
+            # one slot per node id, plus a last "dead" slot (NaN value) for
+            # missing nodes; a missing root sends every row there
+            dead = max(max(t.nodes, default=0), 0) + 1
+            size = dead + 1
             feat = np.full(size, -1, dtype=np.int64)
-            thr = np.zeros(size)
-            left = np.zeros(size, dtype=np.int64)
-            right = np.zeros(size, dtype=np.int64)
-            val = np.zeros(size)
+            thr = np.full(size, np.nan)
+            left = np.full(size, dead, dtype=np.int64)
+            right = np.full(size, dead, dtype=np.int64)
+            val = np.full(size, np.nan)
             for nid, nd in t.nodes.items():
+                if nid < 0:
+                    continue
                 if nd.feature is None:
-                    val[nid] = t.weight * float(nd.leaf_value)
+                    val[nid] = np.nan if nd.leaf_value is None else t.weight * float(nd.leaf_value)
                 else:
                     feat[nid] = index[nd.feature]
-                    thr[nid] = float(nd.threshold)
-                    left[nid], right[nid] = nd.left, nd.right
-            out.append((feat, thr, left, right, val))
+                    thr[nid] = np.nan if nd.threshold is None else float(nd.threshold)
+                    left[nid] = nd.left if nd.left in t.nodes and nd.left >= 0 else dead
+                    right[nid] = nd.right if nd.right in t.nodes and nd.right >= 0 else dead
+            root = 0 if 0 in t.nodes else dead
+            out.append((feat, thr, left, right, val, root))
         fills = np.array([self.fill_values.get(f, np.nan) for f in self.features])
         has_fill = np.array([f in self.fill_values for f in self.features])
         return {"trees": out, "fills": fills, "has_fill": has_fill}
@@ -192,14 +204,16 @@ def predict_arrays(arrays: dict, x: np.ndarray) -> np.ndarray:
     n = x.shape[0]
     rows = np.arange(n)
     score = np.zeros(n)
-    for feat, thr, left, right, val in arrays["trees"]:
-        idx = np.zeros(n, dtype=np.int64)
+    for feat, thr, left, right, val, root in arrays["trees"]:
+        idx = np.full(n, root, dtype=np.int64)
         active = feat[idx] >= 0
-        while active.any():
+        for _ in range(len(feat)):
+            if not active.any():
+                break
             f = feat[idx[active]]
             go_left = x[rows[active], f] <= thr[idx[active]]
             nxt = np.where(go_left, left[idx[active]], right[idx[active]])
             idx[active] = nxt
             active = feat[idx] >= 0
-        score = score + val[idx]
+        score = score + np.where(active, np.nan, val[idx])
     return np.where(score > 0.0, 1.0, 0.0)

@@ -266,8 +266,10 @@ class FeatureStore:
         out = rows.withColumn(BATCH_COL, F.lit(int(batch_id)).cast("bigint"))
         if not self.spark.catalog.tableExists(tbl):
             out.limit(0).write.format("parquet").partitionBy(BATCH_COL).saveAsTable(tbl)
-        self.spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-        out.write.mode("overwrite").insertInto(tbl)
+        # Replace only this batch's partition. The setting goes on the writing
+        # session too: inside foreachBatch that is the stream's own session.
+        out.sparkSession.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
+        out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").insertInto(tbl)
 
     def read_table(self, name: str, keys: DataFrame | None = None) -> DataFrame:
         """Current rows: the snapshot, with change-log rows replacing their keys.

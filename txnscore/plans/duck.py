@@ -46,15 +46,15 @@ filled AS (
   FROM (SELECT rk FROM r) k CROSS JOIN fills fl
   LEFT JOIN longv lv ON lv.rk = k.rk AND lv.feature = fl.feature
 ),
-walk(rk, tree_id, node_id) AS (
-  SELECT k.rk, t.tree_id, 0 FROM (SELECT rk FROM r) k CROSS JOIN (SELECT DISTINCT tree_id FROM nodes) t
+walk(rk, tree_id, node_id, depth) AS (
+  SELECT k.rk, t.tree_id, 0, 0 FROM (SELECT rk FROM r) k CROSS JOIN (SELECT DISTINCT tree_id FROM nodes) t
   UNION ALL
   SELECT w.rk, w.tree_id,
-         CASE WHEN f.value <= n.threshold THEN n.left_id ELSE n.right_id END
+         CASE WHEN f.value <= n.threshold THEN n.left_id ELSE n.right_id END, w.depth + 1
   FROM walk w
   JOIN nodes n ON n.tree_id = w.tree_id AND n.node_id = w.node_id
   JOIN filled f ON f.rk = w.rk AND f.feature = n.feature
-  WHERE n.feature IS NOT NULL
+  WHERE n.feature IS NOT NULL AND w.depth < 1000
 ),
 leaves AS (
   SELECT w.rk, w.tree_id, n.tree_weight * n.leaf_value AS v
@@ -62,8 +62,11 @@ leaves AS (
   WHERE n.feature IS NULL
 ),
 scores AS (
-  SELECT rk, CASE WHEN list_reduce(list(v ORDER BY tree_id), lambda a, b: a + b) > 0 THEN 1.0 ELSE 0.0 END AS prediction
-  FROM leaves GROUP BY rk
+  -- a tree whose path ends at a missing node or value leaves the score NULL: not flagged
+  SELECT k.rk,
+         CASE WHEN count(l.tree_id) = (SELECT count(DISTINCT tree_id) FROM nodes)
+               AND list_reduce(list(l.v ORDER BY l.tree_id), lambda a, b: a + b) > 0 THEN 1.0 ELSE 0.0 END AS prediction
+  FROM (SELECT rk FROM r) k LEFT JOIN leaves l ON l.rk = k.rk GROUP BY k.rk
 )"""
 
 
