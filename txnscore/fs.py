@@ -64,15 +64,3 @@ def read_text(spark: SparkSession, path: str) -> str:
     finally:
         stream.close()
     return bytes(data).decode("utf-8")
-
-
-def delete_own(spark: SparkSession, path: str) -> None:
-    """Remove a folder this library created earlier in the same run."""
-    fs, p = _fs_and_path(spark, path)
-    if fs.exists(p):
-        fs.delete(p, True)
-
-
-def set_modification_time(spark: SparkSession, path: str, millis: int) -> None:
-    fs, p = _fs_and_path(spark, path)
-    fs.setTimes(p, int(millis), -1)

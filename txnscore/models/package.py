@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from txnscore import fs
-from txnscore.models.training import PREDICTION, predict
+from txnscore.models.training import predict
 from txnscore.operators.featurestore import FeatureLookup, lookups_from_json, lookups_to_json
 from txnscore.operators.lookup import apply_lookups
 
@@ -56,6 +56,3 @@ class ModelPackage:
             raise ValueError(f"lookups do not provide features {missing}")
         return predict(self.model, looked, self.features, keep)
 
-
-def score_column() -> str:
-    return PREDICTION

@@ -82,15 +82,6 @@ JSON_OPTIONS = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
                 "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
 
 
-def infer_landing_schema(spark: SparkSession, landing_dir: str) -> T.StructType:
-    """Schema of the files now in a directory; an empty directory is an error."""
-    lines = spark.read.text(landing_dir).withColumnRenamed("value", "line")
-    rows = records.infer_schema_rows(lines).orderBy("position").collect()
-    if not rows:
-        raise ValueError(f"no JSON records to infer a schema from in {landing_dir}")
-    return records.schema_from_rows(rows)
-
-
 def stored_schema(spark: SparkSession, landing_dir: str, schema_location: str,
                   hints: T.StructType | None = None) -> T.StructType:
     """Infer once (with type hints) and store; later calls reuse the stored schema."""
