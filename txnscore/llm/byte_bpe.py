@@ -34,12 +34,16 @@ NEVER = 1 << 40
 REMEMBERED_CHUNKS = 700_000
 
 
+def read_ranks(rank_lines: bytes) -> dict[bytes, int]:
+    rows = (line.split() for line in rank_lines.splitlines() if line)
+    return {base64.b64decode(token): int(rank) for token, rank in rows}
+
+
 class PrefixEncoder:
     """Encodes by the ranks of a ``.tiktoken`` file; ids are the ranks themselves."""
 
     def __init__(self, rank_lines: bytes, split_pattern: str = SPLIT_PATTERN) -> None:
-        rows = (line.split() for line in rank_lines.splitlines() if line)
-        self.ranks = {base64.b64decode(token): int(rank) for token, rank in rows}
+        self.ranks = read_ranks(rank_lines)
         self.tokens = {rank: token for token, rank in self.ranks.items()}
         strict = split_pattern.replace(r"[^\s", f"[^{WHITE_SPACE}").replace(r"\s", f"[{WHITE_SPACE}]")
         self.pieces = regex.compile(strict.replace(r"\S", f"[^{WHITE_SPACE}]"))
@@ -112,7 +116,7 @@ class PrefixEncoder:
                 i += 1
             else:
                 j += 1
-        if len(self.compatible_pairs) >= 4 * REMEMBERED_CHUNKS:
+        if len(self.compatible_pairs) >= REMEMBERED_CHUNKS:
             self.compatible_pairs.clear()
         self.compatible_pairs[left << 20 | right] = answer
         return answer
@@ -190,6 +194,11 @@ def _encoder(rank_lines: bytes, split_pattern: str) -> PrefixEncoder:
     return PrefixEncoder(rank_lines, split_pattern)
 
 
+@lru_cache(maxsize=2)
+def _tokens(rank_lines: bytes) -> dict[int, bytes]:
+    return {rank: token for token, rank in read_ranks(rank_lines).items()}
+
+
 def _rank_lines(df: DataFrame, rank_file: str):
     with open(rank_file, "rb") as f:
         return df.sparkSession.sparkContext.broadcast(f.read())
@@ -226,7 +235,7 @@ def decode_ids(encoded: DataFrame, rank_file: str) -> DataFrame:
     columns = encoded.drop("decoded").columns
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        token = _encoder(lines.value, SPLIT_PATTERN).tokens.__getitem__
+        token = _tokens(lines.value).__getitem__
         for batch in slices(batches):
             texts = [b"".join(map(token, ids or ())) for ids in batch.column(at).to_pylist()]
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(texts, pa.binary())],

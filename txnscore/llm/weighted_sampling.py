@@ -1,104 +1,79 @@
 """Text fingerprints by consistent weighted sampling.
 
-A text is a set of words, each weighted by the characters it covers there.
-Every sample draws, for each word, two gamma and one uniform variable that
-depend on the word and the sample number only, and keeps the word (at a
+A text is a set of short phrases, each weighted by the characters it covers
+there. Every sample draws, for each phrase, two gamma and one uniform variable
+that depend on the phrase and the sample number only, and keeps the phrase (at a
 quantised weight) whose draw is smallest. Two texts agree in a sample with a
 probability equal to their generalised Jaccard similarity: the sum of the
 smaller weights over the sum of the larger ones.
 
 Everything is a DataFrame expression. The value of the winning draw stands
-for the word and weight that won, since different ones do not draw alike.
+for the phrase and weight that won, since different ones do not draw alike.
 """
 
 from __future__ import annotations
 
-import json
-import math
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-
-from txnscore.llm.words import split_words
-
 SAMPLES = 24
 HEX_DIGITS = 6
-# Gamma variables are read from a table of this many values, a power of two.
-LEVEL_BITS = 10
+# A phrase ends at a blank or line break after one of these. The letter keeps phrases
+# short in texts without punctuation; where a text is cut depends on nothing far away.
+PHRASE_ENDS = ".,;:!?|s"
 
 
-def gamma_levels(n: int) -> list[float]:
-    """Values of a Gamma(2, 1) variable for the larger of two uniform picks among ``n``.
+def split_phrases(text: Column) -> Column:
+    for end in PHRASE_ENDS:
+        text = F.replace(text, F.lit(f"{end} "), F.lit(f"{end}\n"))
+    return F.split(text, "\n")
 
-    The larger of two uniform numbers is at most v with probability v * v, so
-    entry i solves 1 - (1 + x) exp(-x) = v * v for the middle v of its step.
-    Small values, which decide most samples, are evenly and finely spaced.
-    """
-    levels, x = [], 0.0
-    for i in range(n):
-        share = ((i + 0.5) / n) ** 2
-        low, high = x, 60.0
-        for _ in range(60):
-            x = (low + high) / 2
-            low, high = (x, high) if -math.expm1(-x) - x * math.exp(-x) < share else (low, x)
-        levels.append(float(f"{x:.7g}"))
-    return levels
 
+def _uniform(bits: str, shift: int, width: int) -> str:
+    """SQL for a number inside (0, 1) from ``width`` bits of a hash."""
+    return f"(((shiftrightunsigned({bits}, {shift}) & {(1 << width) - 1}L) + 0.5D) / {1 << width}D)"
 
-def _table(values: list[float]) -> Column:
-    return F.from_json(F.lit(json.dumps(values)), "array<double>")
 
-
-def draws(bits: list[Column], log_weight: Column) -> list[Column]:
-    """For each sample, the logarithm of a word's draw, given a hash of both.
+def draw(one: str, two: str, log_weight: str) -> Column:
+    """The logarithm of a phrase's draw, given two columns with hashes of phrase and sample.
 
     With r and c from Gamma(2, 1) and b uniform, the weight is quantised to
     exp(r (t - b)) for the largest whole t that keeps it below the weight, and
     the draw is c / (exp(r (t - b)) exp(r)).
     """
-    levels = gamma_levels(1 << LEVEL_BITS)
-    gamma, log_gamma = _table(levels), _table([float(f"{math.log(x):.7g}") for x in levels])
-
-    def draw(bits: Column) -> Column:
-        pick = lambda k: (F.shiftrightunsigned(bits, k * LEVEL_BITS)
-                          .bitwiseAND(F.lit((1 << LEVEL_BITS) - 1).cast("bigint")).cast("int"))
-        r = F.get(gamma, F.greatest(pick(0), pick(1)))
-        b = F.shiftrightunsigned(bits, 4 * LEVEL_BITS).cast("double") * (2.0 ** (4 * LEVEL_BITS - 64))
-        t = F.floor(log_weight / r + b)
-        return F.get(log_gamma, F.greatest(pick(2), pick(3))) - r * (t - b + 1)
-
-    return [draw(b) for b in bits]
+    r = f"(-ln({_uniform(one, 0, 32)} * {_uniform(one, 32, 32)}))"
+    c = f"(-ln({_uniform(two, 0, 24)} * {_uniform(two, 24, 24)}))"
+    b = _uniform(two, 48, 16)
+    return F.expr(f"ln({c}) - {r} * (floor({log_weight} / {r} + {b}) - {b} + 1)")
 
 
 def fingerprint_texts(texts: DataFrame, id_cols: list[str], text_col: str,
                       samples: int = SAMPLES) -> DataFrame:
     """``id_cols`` and ``fingerprint``: ``samples`` groups of hexadecimal digits.
 
-    Equal texts get equal fingerprints. A text without words (NULL, empty or
-    white space) has an all-zero one. Rows with equal ids count as one text,
-    so ids should be unique. Words keep their case and punctuation. Input that
+    Equal texts get equal fingerprints. A text without phrases (NULL, empty or
+    blank) has an all-zero one. Rows with equal ids count as one text,
+    so ids should be unique. Phrases keep their case and marks. Input that
     is already partitioned by one of the ids is not shuffled.
     """
     ids = [F.col(c).alias(f"id{i}") for i, c in enumerate(id_cols)]
     names = [f"id{i}" for i in range(len(id_cols))]
-    words = texts.select(*ids, F.explode(split_words(F.coalesce(F.col(text_col), F.lit("")))).alias("word"))
-    terms = (words.select(*names, F.when(F.col("word") != "", F.xxhash64("word")).alias("word"),
-                          F.char_length("word").alias("characters"))
-             .groupBy(*names, "word").agg(F.sum("characters").alias("weight"))
-             .select(*names, F.when(F.col("word").isNotNull(), F.ln("weight")).alias("log_weight"),
-                     *[F.xxhash64("word", F.lit(i)).alias(f"h{i}") for i in range(samples)]))
-    hashes = [F.col(f"h{i}") for i in range(samples)]
+    phrases = texts.select(*ids, F.explode(split_phrases(F.coalesce(F.col(text_col), F.lit("")))).alias("phrase"))
+    terms = (phrases.select(*names, F.when(F.btrim("phrase") != "", F.xxhash64("phrase")).alias("phrase"),
+                            F.char_length("phrase").alias("characters"))
+             .groupBy(*names, "phrase").agg(F.sum("characters").alias("weight"))
+             .select(*names, F.when(F.col("phrase").isNotNull(), F.ln("weight")).alias("log_weight"),
+                     *[F.xxhash64("phrase", F.lit(i)).alias(f"h{i}") for i in range(2 * samples)]))
     drawn = terms.groupBy(*names).agg(*[
-        F.min(d).alias(f"s{i}") for i, d in enumerate(draws(hashes, F.col("log_weight")))])
-    digits = [F.when(F.col(f"s{i}").isNull(), "0" * HEX_DIGITS)
-              .otherwise(F.right(F.lpad(F.hex(F.xxhash64(f"s{i}")), 16, "0"), F.lit(HEX_DIGITS)))
-              for i in range(samples)]
+        F.min(draw(f"h{2 * i}", f"h{2 * i + 1}", "log_weight")).alias(f"s{i}")
+        for i in range(samples)])
+    digits = [F.expr(f"if(s{i} IS NULL, '{'0' * HEX_DIGITS}', "
+                     f"right(lpad(hex(xxhash64(s{i})), 16, '0'), {HEX_DIGITS}))") for i in range(samples)]
     return drawn.select(*[F.col(n).alias(c) for n, c in zip(names, id_cols, strict=True)],
                         F.concat(*digits).alias("fingerprint"))
 
 
 def likeness(a: Column, b: Column, samples: int = SAMPLES) -> Column:
     """Share of samples in which two fingerprints agree; estimates generalised Jaccard."""
-    part = lambda f, i: F.substring(f, i * HEX_DIGITS + 1, HEX_DIGITS)
-    agree = [(part(a, i) == part(b, i)).cast("int") for i in range(samples)]
-    return sum(agree[1:], agree[0]) / F.lit(float(samples))
+    groups = [F.array(*[F.substring(f, i * HEX_DIGITS + 1, HEX_DIGITS) for i in range(samples)]) for f in (a, b)]
+    agree = F.filter(F.arrays_zip(groups[0].alias("a"), groups[1].alias("b")), lambda x: x["a"] == x["b"])
+    return F.size(agree) / F.lit(float(samples))
