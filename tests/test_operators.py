@@ -140,7 +140,7 @@ def test_running_last_splits_a_hot_key_and_matches_brute_force(spark):
     rows = [(0, t, (t if rnd.random() < 0.3 else None)) for t in range(400)]
     rows += [(k, t, t if t % 3 == 0 else None) for k in range(1, 20) for t in range(10)]
     df = spark.createDataFrame(rows, "k int, t int, v int")
-    got = {(r.k, r.t): r.out for r in running_last(df, ["k"], ["t"], "v", "out", chunks=6).collect()}
+    got = {(r.k, r.t): r.out for r in running_last(df, ["k"], ["t"], "v", "out").collect()}
     last = {}
     for k, t, v in sorted(rows):
         if v is not None:
@@ -192,3 +192,19 @@ def test_tree_paths_sql_and_arrays_agree(spark):
     arr = list(predict_arrays(model.to_arrays(), [[math.nan if v is None else v for v in r] for r in rows]))
     # a NULL leaf (row 2) leaves the score NULL: not flagged
     assert sql == arr == [1.0, 0.0, 0.0, 1.0, 1.0]
+
+
+def test_running_last_agrees_with_a_plain_window_under_a_hot_key(spark):
+    from pyspark.sql import Window
+
+    wide = [F.sha2(F.concat(F.col("id"), F.lit(i)), 256).alias(f"p{i}") for i in range(4)]
+    rows = spark.range(300_000).select(
+        F.when(F.col("id") % 3 == 0, 0).otherwise(F.col("id") % 5_000).alias("k"),
+        (F.col("id") * 37).cast("timestamp").alias("t"),
+        F.when(F.col("id") % 50 < 2, F.col("id")).alias("v"), *wide)
+    plain = F.last("v", ignorenulls=True).over(
+        Window.partitionBy("k").orderBy("t").rowsBetween(Window.unboundedPreceding, 0))
+    want = rows.select("k", "t", plain.alias("want"))
+    for _ in range(2):
+        got = running_last(rows, ["k"], ["t"], "v", "out")
+        assert got.join(want, ["k", "t"]).where(~F.col("out").eqNullSafe(F.col("want"))).count() == 0

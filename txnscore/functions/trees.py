@@ -24,9 +24,6 @@ from pyspark.sql import functions as F
 
 from txnscore.schema import TABLE_FEATURES
 
-# A version with more nodes than this is not compiled into one expression;
-# the bound also caps what is collected to the driver and broadcast.
-MAX_EXPRESSION_NODES = 20_000
 NULL_DOUBLE = "CAST(NULL AS DOUBLE)"
 
 
@@ -57,32 +54,25 @@ class TreeEnsemble:
     # ----------------------------------------------------------------- loading
     @classmethod
     def from_tables(cls, nodes: DataFrame, fills: DataFrame, model_name: str, version: int,
-                    features: list[str] | None = None,
-                    max_nodes: int = MAX_EXPRESSION_NODES) -> "TreeEnsemble":
+                    features: list[str] | None = None) -> "TreeEnsemble":
         """Load one version from the node and fill-value tables.
 
-        Only the rows of that version are collected, after a count check, so
-        the driver holds at most ``max_nodes`` rows. Copies of a node row
-        collapse to one.
+        Only the rows of that version are collected: one model, which every
+        scoring task holds too. Copies of a node row collapse to one.
         """
         sel = (nodes.where((F.col("model_name") == model_name) & (F.col("version") == version))
                .select("tree_id", "tree_weight", "node_id", "feature", "threshold",
                        "left_id", "right_id", "leaf_value")
                .dropDuplicates(["tree_id", "node_id"]))
-        n = sel.count()
-        if n == 0:
+        rows = sel.collect()
+        if not rows:
             raise ValueError(f"model {model_name!r} has no version {version}")
-        if n > max_nodes:
-            raise ValueError(
-                f"model {model_name!r} version {version} has {n} nodes, above the "
-                f"{max_nodes} that are compiled into one expression")
         trees: dict[int, Tree] = {}
-        for r in sel.collect():
+        for r in rows:
             t = trees.setdefault(r.tree_id, Tree(r.tree_id, float(r.tree_weight), {}))
             t.nodes[r.node_id] = Node(r.feature, r.threshold, r.left_id, r.right_id, r.leaf_value)
         fill_rows = (fills.where((F.col("model_name") == model_name) & (F.col("version") == version))
-                     .select("feature", "fill_value").dropDuplicates(["feature"]).limit(10_000)
-                     .collect())
+                     .select("feature", "fill_value").dropDuplicates(["feature"]).collect())
         fill_values = {r.feature: float(r.fill_value) for r in fill_rows}
         ens = cls(model_name, int(version), [trees[k] for k in sorted(trees)], fill_values,
                   list(features or TABLE_FEATURES))

@@ -274,7 +274,8 @@ class FeatureStore:
     def read_table(self, name: str, keys: DataFrame | None = None) -> DataFrame:
         """Current rows: the snapshot, with change-log rows replacing their keys.
 
-        Among change rows of a key, the latest (by batch, then order) wins,
+        Only the log is resolved; stored rows of other keys pass through. Among
+        change rows of a key, the latest (by batch, then order) wins,
         where a row that repeats an earlier one verbatim counts at its first
         appearance, so a replayed old record never rolls a key back. With a
         sequence column, the greatest sequence wins first. ``keys`` limits
@@ -292,16 +293,19 @@ class FeatureStore:
         changes = self.spark.table(tbl)
         if keys is not None:
             changes = changes.join(keys.select(*pks).distinct(), pks, "left_semi")
-        both = (base.withColumn(SEQ_COL, F.lit(0).cast("bigint"))
-                .withColumn(BATCH_COL, F.lit(-1).cast("bigint"))
-                .unionByName(changes)
-                .withColumn("_h", F.xxhash64(*[F.col(f"`{c}`") for c in cols])))
-        first_seen = both.groupBy(*spec.keys, "_h").agg(
-            F.min(F.struct(F.col(BATCH_COL), F.col(SEQ_COL))).alias("_first"),
-            F.first(F.struct(*[F.col(f"`{c}`") for c in cols])).alias("_r"))
+        values = F.struct(*[F.col(f"`{c}`") for c in cols])
+        # to_json() keeps apart rows whose value only moved to another column.
+        first_seen = (changes.groupBy(*spec.keys, F.sha2(F.to_json(values), 256).alias("_h")).agg(
+            F.min(F.struct(F.col(BATCH_COL), F.col(SEQ_COL))).alias("_first"), F.first(values).alias("_r")))
         order = ([F.col(f"_r.{spec.sequence_by}")] if spec.sequence_by else []) + [F.col("_first"), F.col("_h")]
-        best = F.max_by(F.col("_r"), F.struct(*order))
-        return first_seen.groupBy(*spec.keys).agg(best.alias("_r")).select("_r.*")
+        latest = (first_seen.groupBy(*spec.keys).agg(F.max_by(F.col("_r"), F.struct(*order)).alias("_r"))
+                  .select("_r.*"))
+        if spec.sequence_by:
+            # The stored row stays when its sequence is the greater one.
+            both = base.select(*cols).withColumn("_new", F.lit(0)).union(latest.select(*cols).withColumn("_new", F.lit(1)))
+            return (both.groupBy(*spec.keys).agg(F.max_by(values, F.struct(spec.sequence_by, "_new")).alias("_r"))
+                    .select("_r.*"))
+        return base.select(*cols).join(latest, list(spec.keys), "left_anti").union(latest.select(*cols))
 
     def compact(self, name: str) -> None:
         """Fold the change log into a new snapshot."""

@@ -7,7 +7,7 @@ is read by one task front to back, so a row's position inside its block is
 its monotonic id minus the block's smallest one. A per-block summary (one row
 per block, bounded by input size / split size) gives each block its offset
 from a running sum over blocks in (path, block start) order. The summary is
-broadcast when its row count is below a limit and joined by shuffle beyond it.
+joined by whichever way its size calls for.
 No step gathers rows into one task and nothing depends on partition count.
 """
 
@@ -16,12 +16,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-# Blocks whose offsets are broadcast (about 40 bytes each) rather than shuffled.
-BROADCAST_BLOCK_LIMIT = 1_000_000
 
-
-def with_dense_id(scan: DataFrame, id_col: str = "transaction_id",
-                  broadcast_limit: int = BROADCAST_BLOCK_LIMIT) -> DataFrame:
+def with_dense_id(scan: DataFrame, id_col: str = "transaction_id") -> DataFrame:
     """``scan`` (a file-based DataFrame, straight from ``spark.read``) with ids 0..n-1 first."""
     cols = scan.columns
     tagged = scan.select(
@@ -37,9 +33,7 @@ def with_dense_id(scan: DataFrame, id_col: str = "transaction_id",
     offsets = blocks.select(
         "_path", "_block", "_first",
         F.coalesce(F.sum("_rows").over(order), F.lit(0)).alias("_offset"))
-    n_blocks = offsets.count()
-    side = F.broadcast(offsets) if n_blocks <= broadcast_limit else offsets
-    joined = tagged.join(side, ["_path", "_block"])
+    joined = tagged.join(offsets, ["_path", "_block"])
     return joined.select(
         (F.col("_offset") + F.col("_mid") - F.col("_first")).cast("bigint").alias(id_col),
         *(F.col(f"`{c}`") for c in cols))

@@ -15,8 +15,6 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 MISSING = "missing"
-# Upper bound on distinct categories collected to build an encoding.
-MAX_CATEGORIES = 100_000
 
 
 def _missing(c: Column, dtype: T.DataType) -> Column:
@@ -68,12 +66,12 @@ def impute_constant(df: DataFrame, columns: list[str], value: str = MISSING) ->
                        else F.col(f"`{c}`") for c in df.columns])
 
 
-def fit_categories(df: DataFrame, column: str, max_categories: int = MAX_CATEGORIES) -> list[str]:
-    """Distinct values of a (filled) column in binary string order."""
+def fit_categories(df: DataFrame, column: str) -> list[str]:
+    """Distinct values of a (filled) column in binary string order.
+
+    The list has one entry for each slot of an encoded row, so it fits wherever a row does.
+    """
     distinct = df.select(F.col(column).alias("v")).distinct()
-    n = distinct.count()
-    if n > max_categories:
-        raise ValueError(f"{column} has {n} categories, above the limit of {max_categories}")
     return [r.v for r in distinct.orderBy(F.col("v").cast("binary")).collect()]
 
 

@@ -22,8 +22,6 @@ from txnscore.schema import DEFAULT_CUT, FEATURE_COLUMNS, KEY, LABEL, MERCHANT_K
 FEATURE_TABLE = "transaction_features"
 HISTORY_TABLE = "transaction_feature_history"
 FEATURE_DESCRIPTION = "credit card transactions features"
-# A dimension table is broadcast only below this many rows.
-BROADCAST_DIMENSION_ROWS = 1_000_000
 
 _FEATS = ", ".join(f'"{c}"' for c in TABLE_FEATURES)
 
@@ -191,18 +189,12 @@ cats AS (SELECT list(DISTINCT category ORDER BY encode(category)) AS c FROM m WH
 SELECT merchant_id, list_transform(cats.c, lambda x: CASE WHEN x = m.category THEN 1.0 ELSE 0.0 END) AS category_vec FROM m, cats"""
 
 
-def _merchant_side(merchants: DataFrame) -> DataFrame:
-    """Broadcast the merchant dimension when its row count is within bound."""
-    n = merchants.count()
-    return F.broadcast(merchants) if n <= BROADCAST_DIMENSION_ROWS else merchants
-
-
 def encode_mixed_features(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Mode-filled numbers, constant-filled binary and category, one-hot category."""
     feats = table(spark, tables_dir, "txn_features")
     merchants = table(spark, tables_dir, "merchant_profiles").select(MERCHANT_KEY, "card_present", "category")
     fills = imputation.fill_values(feats, list(FEATURE_COLUMNS))
-    joined = feats.join(_merchant_side(merchants), MERCHANT_KEY, "left")
+    joined = feats.join(merchants, MERCHANT_KEY, "left")
     filled = imputation.impute_constant(imputation.apply_fill(joined, fills), ["card_present", "category"])
     cats = imputation.fit_categories(filled, "category")
     return filled.select(KEY, F.array(*_cols(FEATURE_COLUMNS)).alias("numeric"), "card_present",
@@ -241,7 +233,7 @@ def training_set_with_merchant(spark: SparkSession, tables_dir: str) -> DataFram
     merchants = table(spark, tables_dir, "merchant_profiles")
     lks = [FeatureLookup("txn_features", KEY, [MERCHANT_KEY, "Amount"]),
            FeatureLookup("merchant_profiles", MERCHANT_KEY, ["category", "card_present", "country"])]
-    readers = {"txn_features": feats, "merchant_profiles": _merchant_side(merchants)}
+    readers = {"txn_features": feats, "merchant_profiles": merchants}
     ts = lookup.create_training_set(labels, lks, LABEL, [], lambda lk: readers[lk.table_name])
     return ts.load_df().select(KEY, LABEL, MERCHANT_KEY, "Amount", "category", "card_present", "country")
 

@@ -20,10 +20,10 @@ from txnscore import fs
 BATCH_DIR = "batch_id={}"
 
 
-def run_available(writer: DataStreamWriter, checkpoint: str, timeout_s: float | None = None) -> None:
+def run_available(writer: DataStreamWriter, checkpoint: str) -> None:
     """Start the query on everything available now, wait until it stops."""
     query = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
-    query.awaitTermination(timeout_s) if timeout_s else query.awaitTermination()
+    query.awaitTermination()
     if query.exception() is not None:
         raise RuntimeError(f"stream failed: {query.exception()}")
 
