@@ -80,6 +80,72 @@ def test_change_log_replay_keeps_newer_correction(spark):
     assert _rows(store.read_table("t"), "k", "v") == [(1, 12)]
 
 
+def _keyed_store(spark):
+    store = FeatureStore(spark, run_database("t_fs"))
+    store.create_table("t", "k", KV)
+    store.write_table("t", spark.createDataFrame([(1, 10), (2, 20)], KV))
+
+    def send(batch_id, *rows, stream="a"):
+        """Each row: key, value, order and the made-up text it was read from."""
+        store.append_changes("t", spark.createDataFrame(list(rows), "k bigint, v bigint, o bigint, line string"),
+                             batch_id, order="o", stream=stream, record="line")
+        return _rows(store.read_table("t"), "k", "v")
+
+    return store, send
+
+
+def test_change_log_keeps_streams_apart_and_takes_corrections_back(spark):
+    _, send = _keyed_store(spark)
+    assert send(0, (1, 11, 0, "x")) == [(1, 11), (2, 20)]
+    # another stream starts at batch 0 too
+    assert send(0, (2, 21, 0, "y"), stream="b") == [(1, 11), (2, 21)]
+    # a new record may bring back the stored value, or an earlier change
+    assert send(1, (1, 10, 0, "x back")) == [(1, 10), (2, 21)]
+    assert send(2, (1, 11, 0, "x again")) == [(1, 11), (2, 21)]
+    # within a batch the later row wins; a batch written again keeps its place
+    assert send(3, (1, 9, 9, "p"), (1, 8, 10, "q")) == [(1, 8), (2, 21)]
+    assert send(1, (1, 10, 0, "x back")) == [(1, 8), (2, 21)]
+
+
+@pytest.mark.parametrize("fold", ["compact", "merge"])
+def test_replay_after_folding_the_log_changes_nothing(spark, fold):
+    store, send = _keyed_store(spark)
+    send(0, (1, 11, 0, "x"))
+    send(1, (1, 12, 0, "y"))
+    if fold == "compact":
+        store.compact("t")
+    else:
+        store.write_table("t", spark.createDataFrame([(3, 30)], KV))
+    rest = [(2, 20)] + ([(3, 30)] if fold == "merge" else [])
+    assert _rows(spark.table(f"{store.database}.t"), "k", "v") == [(1, 12), *rest]
+    assert send(0, (1, 11, 0, "x")) == [(1, 12), *rest]
+    store.compact("t")
+    assert send(5, (1, 11, 0, "x")) == [(1, 12), *rest]
+    assert send(6, (1, 11, 0, "new")) == [(1, 11), *rest]
+
+
+@pytest.mark.parametrize("step", ["before", "after"])
+def test_interrupted_compaction_changes_no_read(spark, monkeypatch, step):
+    store, send = _keyed_store(spark)
+    send(0, (1, 11, 0, "x"))
+    before = send(1, (1, 12, 0, "y"))
+    point = store._point_view
+
+    def stop(spec, snapshot):
+        if step == "after":
+            point(spec, snapshot)
+        raise RuntimeError("stopped")
+
+    monkeypatch.setattr(store, "_point_view", stop)
+    with pytest.raises(RuntimeError):
+        store.compact("t")
+    monkeypatch.undo()
+    assert _rows(store.read_table("t"), "k", "v") == before
+    store.compact("t")
+    assert _rows(store.read_table("t"), "k", "v") == before
+    assert send(7, (1, 11, 0, "x")) == before
+
+
 def test_lookup_keeps_every_row(spark):
     keys = spark.createDataFrame([(1,), (1,), (9,)], "k bigint")
     feats = spark.createDataFrame([(1, 10)], KV)

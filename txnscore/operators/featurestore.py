@@ -6,11 +6,18 @@ The data lives in managed Parquet snapshot tables ``db.name__v<k>``; a batch
 merge writes the next snapshot and repoints the view, so a failed merge leaves
 the table as it was and readers never see a half-written table.
 
-Streams do not rewrite snapshots. Each micro-batch is written to a change
-log ``db.name__changes`` partitioned by ``_batch``; overwriting a batch's
-partition makes a replayed batch harmless. Reads resolve the newest row per
-key over snapshot plus change log, and ``compact`` folds the log into a new
-snapshot. A micro-batch therefore costs its own size, not the table's.
+Streams do not rewrite snapshots. Each micro-batch goes into the change log
+``db.name__changes<k>`` of the current snapshot, in a partition of its own for
+each stream and batch; a replayed batch overwrites that partition. Reads resolve
+the newest row per key over snapshot plus change log, and ``compact`` folds the
+log into a new snapshot. A micro-batch therefore costs its own size, not the
+table's. ``db.name__seen<k>`` keeps a digest of every record folded so far, so
+that one delivered again later still changes nothing.
+
+Repointing the view switches snapshot, log and digests at once, so a write that
+is interrupted at any point changes no read. The tables of the snapshot before
+stay until the next write, for readers at work. Batch writes and ``compact``
+must not run while a stream writes to the same table.
 
 Merges validate the source first: keys must be non-NULL and unique (unless a
 sequence column orders duplicates) and every source column must exist in the
@@ -19,6 +26,7 @@ table. A source row replaces its key's whole row, NULLs included.
 
 from __future__ import annotations
 
+import hashlib
 import json
 from dataclasses import dataclass, field
 
@@ -29,9 +37,11 @@ from pyspark.sql import types as T
 PROP_KEYS = "txnscore.primary_keys"
 PROP_TS_KEYS = "txnscore.timestamp_keys"
 PROP_VERSION = "txnscore.snapshot"
+PROP_PREVIOUS = "txnscore.previous_snapshot"
 PROP_SEQUENCE = "txnscore.sequence_by"
-BATCH_COL = "_batch"
-SEQ_COL = "_seq"
+# Change log: the record's digest, its place in the batch, and the partition columns.
+RECORD_COL, PLACE_COL = "_record", "_place"
+COMMIT_COL, STREAM_COL, BATCH_COL = "_commit", "_stream", "_batch"
 
 
 class FeatureTableError(ValueError):
@@ -47,6 +57,7 @@ class FeatureTableSpec:
     timestamp_keys: list[str] = field(default_factory=list)
     sequence_by: str | None = None
     snapshot: int = 1
+    previous: int | None = None
 
     @property
     def keys(self) -> list[str]:
@@ -110,8 +121,10 @@ class FeatureStore:
     def _snap(self, name: str, k: int) -> str:
         return self._q(f"{name}__v{k}")
 
-    def _changes(self, name: str) -> str:
-        return self._q(f"{name}__changes")
+    def _side_table(self, spec: FeatureTableSpec, kind: str) -> DataFrame | None:
+        """The change log (``changes``) or digests (``seen``) of the current snapshot, if any."""
+        name = f"{self.database}.{spec.name}__{kind}{spec.snapshot}"
+        return self.spark.table(name) if self.spark.catalog.tableExists(name) else None
 
     # ----------------------------------------------------------------- spec
     def table_exists(self, name: str) -> bool:
@@ -131,13 +144,15 @@ class FeatureStore:
             description=info.description or "",
             timestamp_keys=_split(props.get(PROP_TS_KEYS)),
             sequence_by=props.get(PROP_SEQUENCE) or None,
-            snapshot=int(props.get(PROP_VERSION, "1")))
+            snapshot=int(props.get(PROP_VERSION, "1")),
+            previous=int(props[PROP_PREVIOUS]) if props.get(PROP_PREVIOUS) else None)
 
     def _point_view(self, spec: FeatureTableSpec, snapshot: int) -> None:
         props = {PROP_KEYS: ",".join(spec.primary_keys),
                  PROP_TS_KEYS: ",".join(spec.timestamp_keys),
                  PROP_SEQUENCE: spec.sequence_by or "",
-                 PROP_VERSION: str(snapshot)}
+                 PROP_VERSION: str(snapshot),
+                 PROP_PREVIOUS: str(spec.snapshot) if snapshot != spec.snapshot else ""}
         prop_sql = ", ".join(f"{_sql_str(k)}={_sql_str(v)}" for k, v in props.items())
         cols = ", ".join(f"`{f.name}`" for f in spec.schema.fields)
         self.spark.sql(
@@ -240,32 +255,57 @@ class FeatureStore:
         self._commit(spec, result)
 
     def _commit(self, spec: FeatureTableSpec, result: DataFrame) -> None:
+        tables = {t.name for t in self.spark.catalog.listTables(self.database)}
         nxt = spec.snapshot + 1
-        while self.spark.catalog.tableExists(f"{self.database}.{spec.name}__v{nxt}"):
+        while tables & {f"{spec.name}__{kind}{nxt}" for kind in ("v", "changes", "seen")}:
             nxt += 1
+        seen, changes = self._side_table(spec, "seen"), self._side_table(spec, "changes")
+        if changes is not None:
+            folded = changes.select(RECORD_COL)
+            seen = (folded if seen is None else folded.union(seen)).distinct()
+        if seen is not None:
+            seen.write.format("parquet").saveAsTable(f"{self.database}.{spec.name}__seen{nxt}")
         result.write.format("parquet").saveAsTable(f"{self.database}.{spec.name}__v{nxt}")
         self._point_view(spec, nxt)
-        self.spark.sql(f"DROP TABLE IF EXISTS {self._snap(spec.name, spec.snapshot)}")
-        if self.spark.catalog.tableExists(f"{self.database}.{spec.name}__changes"):
-            self.spark.sql(f"DROP TABLE IF EXISTS {self._changes(spec.name)}")
+        if spec.previous is not None:
+            for kind in ("v", "changes", "seen"):
+                self.spark.sql(f"DROP TABLE IF EXISTS {self._q(f'{spec.name}__{kind}{spec.previous}')}")
 
     # ----------------------------------------------------------- change log
-    def append_changes(self, name: str, df: DataFrame, batch_id: int, order: str | None = None) -> None:
-        """Write one micro-batch of changes; rewriting the same batch id replaces it.
-
-        ``order`` names a numeric column ranking rows of one key inside the
-        batch (the greater is later); without it, and without a sequence
-        column in the spec, the batch's keys must be unique. Rows are written
-        as they come; reads decide which one is current.
+    def append_changes(self, name: str, df: DataFrame, batch_id: int, order: str | None = None,
+                       stream: str = "", record: str | None = None) -> None:
+        """Write one micro-batch of changes; rewriting the same batch of a stream replaces it.
+
+        ``order`` names a column, a string or a whole number from 0, ranking rows
+        of one key inside the batch (the greater is later); without it, and
+        without a sequence column in the spec, the batch's keys must be unique.
+        ``stream`` tells apart the streams that write to the table. ``record``
+        names a column with the text each row was read from: equal texts are the
+        same record delivered again. Without it, rows with equal values are.
         """
         spec = self.get_table(name)
-        seq = (F.col(order) if order else F.lit(0)).cast("bigint").alias(SEQ_COL)
-        rows = self._align(spec, df, extra=[seq], ignore=[order] if order else [])
+        extra = {c for c in (order, record) if c}
+        place = F.col(order).cast("string") if order else F.lit("")
+        if order and dict(df.dtypes)[order] != "string":
+            place = F.lpad(place, 20, "0")
+        # to_json() keeps apart rows whose value only moved to another column.
+        text = F.col(record) if record else F.to_json(F.struct(*[c for c in df.columns if c not in extra]))
+        rows = self._align(spec, df, extra=[F.sha2(text, 256).alias(RECORD_COL), place.alias(PLACE_COL)],
+                           ignore=list(extra))
         self.validate_source(spec, rows, allow_duplicates=bool(order or spec.sequence_by))
-        tbl = f"{self.database}.{name}__changes"
-        out = rows.withColumn(BATCH_COL, F.lit(int(batch_id)).cast("bigint"))
+        tbl = f"{self.database}.{name}__changes{spec.snapshot}"
+        writer = hashlib.sha256(stream.encode()).hexdigest()[:16]
+        # Batches are ordered as they first came; one written again keeps its place.
+        written = {}
+        if self.spark.catalog.tableExists(tbl):
+            for row in self.spark.sql(f"SHOW PARTITIONS {tbl}").collect():
+                part = dict(p.split("=", 1) for p in row[0].split("/"))
+                written[part[STREAM_COL], int(part[BATCH_COL])] = int(part[COMMIT_COL])
+        commit = written.get((writer, int(batch_id)), max(written.values(), default=-1) + 1)
+        out = rows.withColumns({COMMIT_COL: F.lit(commit).cast("bigint"), STREAM_COL: F.lit(writer),
+                                BATCH_COL: F.lit(int(batch_id)).cast("bigint")})
         if not self.spark.catalog.tableExists(tbl):
-            out.limit(0).write.format("parquet").partitionBy(BATCH_COL).saveAsTable(tbl)
+            (out.limit(0).write.format("parquet").partitionBy(COMMIT_COL, STREAM_COL, BATCH_COL).saveAsTable(tbl))
         # Replace only this batch's partition. The setting goes on the writing
         # session too: inside foreachBatch that is the stream's own session.
         out.sparkSession.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
@@ -275,29 +315,29 @@ class FeatureStore:
         """Current rows: the snapshot, with change-log rows replacing their keys.
 
         Only the log is resolved; stored rows of other keys pass through. Among
-        change rows of a key, the latest (by batch, then order) wins,
-        where a row that repeats an earlier one verbatim counts at its first
-        appearance, so a replayed old record never rolls a key back. With a
-        sequence column, the greatest sequence wins first. ``keys`` limits
-        the read to the primary keys it holds (a semi-join).
+        change rows of a key, the latest (by batch, then order) wins, where a
+        record delivered again counts at its first appearance, so a replay
+        never rolls a key back. With a sequence column, the greatest sequence
+        wins first. ``keys`` limits the read to the primary keys it holds (a
+        semi-join).
         """
         spec = self.get_table(name)
         base = self.spark.table(self._snap(spec.name, spec.snapshot))
-        tbl = f"{self.database}.{name}__changes"
         pks = list(spec.primary_keys)
         if keys is not None:
             base = base.join(keys.select(*pks).distinct(), pks, "left_semi")
-        if not self.spark.catalog.tableExists(tbl):
+        changes, seen = self._side_table(spec, "changes"), self._side_table(spec, "seen")
+        if changes is None:
             return base
-        cols = [f.name for f in spec.schema.fields]
-        changes = self.spark.table(tbl)
         if keys is not None:
             changes = changes.join(keys.select(*pks).distinct(), pks, "left_semi")
+        if seen is not None:
+            changes = changes.join(seen, RECORD_COL, "left_anti")
+        cols = [f.name for f in spec.schema.fields]
         values = F.struct(*[F.col(f"`{c}`") for c in cols])
-        # to_json() keeps apart rows whose value only moved to another column.
-        first_seen = (changes.groupBy(*spec.keys, F.sha2(F.to_json(values), 256).alias("_h")).agg(
-            F.min(F.struct(F.col(BATCH_COL), F.col(SEQ_COL))).alias("_first"), F.first(values).alias("_r")))
-        order = ([F.col(f"_r.{spec.sequence_by}")] if spec.sequence_by else []) + [F.col("_first"), F.col("_h")]
+        first_seen = changes.groupBy(*spec.keys, RECORD_COL).agg(
+            F.min(F.struct(COMMIT_COL, PLACE_COL)).alias("_first"), F.first(values).alias("_r"))
+        order = ([F.col(f"_r.{spec.sequence_by}")] if spec.sequence_by else []) + [F.col("_first"), F.col(RECORD_COL)]
         latest = (first_seen.groupBy(*spec.keys).agg(F.max_by(F.col("_r"), F.struct(*order)).alias("_r"))
                   .select("_r.*"))
         if spec.sequence_by:
@@ -308,9 +348,9 @@ class FeatureStore:
         return base.select(*cols).join(latest, list(spec.keys), "left_anti").union(latest.select(*cols))
 
     def compact(self, name: str) -> None:
-        """Fold the change log into a new snapshot."""
+        """Fold the change log into a new snapshot; an absent log changes nothing."""
         spec = self.get_table(name)
-        if self.spark.catalog.tableExists(f"{self.database}.{name}__changes"):
+        if self._side_table(spec, "changes") is not None:
             self._commit(spec, self.read_table(name))
 
     # --------------------------------------------------------------- lookup
