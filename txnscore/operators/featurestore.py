@@ -353,6 +353,18 @@ class FeatureStore:
         if self._side_table(spec, "changes") is not None:
             self._commit(spec, self.read_table(name))
 
+    def compact_checked(self, name: str) -> None:
+        """:meth:`compact`, then fail if the table does not read exactly as before."""
+        def digest() -> tuple:
+            rows = self.read_table(name)
+            text = F.to_json(F.struct(*[F.col(f"`{c}`") for c in rows.columns]))
+            return tuple(rows.agg(F.count(F.lit(1)), F.bit_xor(F.xxhash64(text))).first())
+
+        before = digest()
+        self.compact(name)
+        if digest() != before:
+            raise RuntimeError(f"compaction changed what {self.database}.{name} holds")
+
     # --------------------------------------------------------------- lookup
     def lookup(self, df: DataFrame, lookups: list[FeatureLookup]) -> DataFrame:
         """Attach each lookup's features by key; every input row is kept."""
