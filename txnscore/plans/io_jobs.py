@@ -80,7 +80,7 @@ def load_raw_transactions(spark: SparkSession, csv_path: str, database: str, lan
     own ids). Rows below ``cut`` form bronze; labels are its key with the
     label renamed ``fraud``; features are bronze without the label. Rows at
     or above ``cut`` go to JSON Lines files of at most ``max_rows`` rows, which
-    replace earlier landing files. Table writes fail if the tables exist.
+    replace earlier landing files. Table writes, which follow, fail if the tables exist.
     Returns every input row's id, half and label.
     """
     raw = read_csv(spark, csv_path, long_columns=["merchant_id"])
@@ -88,16 +88,15 @@ def load_raw_transactions(spark: SparkSession, csv_path: str, database: str, lan
     raw = raw.withColumnRenamed(label_col, RAW_LABEL) if label_col != RAW_LABEL else raw
     numbered = with_dense_id(raw)
     sinks.create_database(spark, database)
-    spark.catalog.setCurrentDatabase(database)
     bronze_name = f"`{database}`.`anomaly_bronze`"
     history, live = split_history_live(numbered, cut)
+    sinks.write_json_chunked(live, landing_dir, max_rows)
     history.write.mode("errorifexists").format("parquet").saveAsTable(bronze_name)
     bronze = spark.table(bronze_name)
     label_projection(bronze, KEY, RAW_LABEL, LABEL).write.mode("errorifexists") \
         .format("parquet").saveAsTable(f"`{database}`.`card_transaction_labels`")
     drop_label(bronze, RAW_LABEL).write.mode("errorifexists") \
         .format("parquet").saveAsTable(f"`{database}`.`card_transaction_features`")
-    sinks.write_json_chunked(live, landing_dir, max_rows)
     live_back = sinks.read_json(spark, landing_dir, numbered.schema)
     halves = bronze.select(KEY, RAW_LABEL).unionByName(live_back.select(KEY, RAW_LABEL))
     return halves.select(KEY, half_of(F.col(KEY), cut).alias("half"), F.col(RAW_LABEL).cast("int"))
