@@ -15,7 +15,7 @@ from __future__ import annotations
 from typing import Iterator
 
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pyspark import cloudpickle
@@ -44,12 +44,15 @@ def score_features(df: DataFrame, model: TreeEnsemble, out: str = PREDICTION) ->
 
 
 def score_keys(keys: DataFrame, features: DataFrame, model: TreeEnsemble, key: str = KEY,
-               keep_features: bool = False, out: str = PREDICTION) -> DataFrame:
-    """Score rows that carry keys: features by key (NULL on a miss), then the model."""
+               keep_features: bool = False, out: str = PREDICTION, prediction: Column | None = None) -> DataFrame:
+    """Score rows that carry keys: features by key (NULL on a miss), then the model.
+
+    ``prediction`` replaces the model's own expression, for models too large for one.
+    """
     names = [c for c in model.features if c in features.columns]
     right = features.select(key, *names).withColumn(FOUND, F.lit(True))
     joined = keys.join(right, key, "left").withColumn(FOUND, F.coalesce(F.col(FOUND), F.lit(False)))
-    scored = joined.withColumn(out, model.prediction())
+    scored = joined.withColumn(out, model.prediction() if prediction is None else prediction)
     if keep_features:
         return scored
     return scored.drop(*names)
@@ -80,9 +83,11 @@ def batch_udf(spark: SparkSession, model: TreeEnsemble):
     return predict_batches
 
 
-def register_batch_udf(spark: SparkSession, model: TreeEnsemble, name: str) -> str:
-    spark.udf.register(name, batch_udf(spark, model))
-    return name
+def register_batch_udf(spark: SparkSession, model: TreeEnsemble, name: str) -> Column:
+    """Register the batched function for SQL; returns it applied to the feature columns."""
+    predict = batch_udf(spark, model)
+    spark.udf.register(name, predict)
+    return predict(*[F.col(f"`{c}`") for c in model.features])
 
 
 def feature_args(model: TreeEnsemble) -> str:

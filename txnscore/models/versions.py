@@ -47,10 +47,16 @@ class ModelRegistry:
             return registry.empty_log(self.spark)
         return self.spark.read.schema(registry.PROMOTION_SCHEMA).parquet(self._promotions_path)
 
+    def adopt_promotions(self, log: DataFrame) -> None:
+        """Start the promotion log from one kept elsewhere; a log that exists stays as it is."""
+        if not fs.exists(self.spark, self._promotions_path):
+            log.select(*registry.PROMOTION_SCHEMA.fieldNames()).write.parquet(self._promotions_path)
+
     def register(self, model_name: str, source: str, at: dt.datetime | None = None) -> int:
-        """Append a new version of the model and return its number."""
-        latest = (self.versions().where(F.col("model_name") == model_name)
-                  .agg(F.max("version").alias("v")).first().v)
+        """Append a new version of the model and return its number, one above any known so far."""
+        latest = (self.versions().select("model_name", "version")
+                  .union(self.promotions().select("model_name", "version"))
+                  .where(F.col("model_name") == model_name).agg(F.max("version").alias("v")).first().v)
         version = int(latest or 0) + 1
         at = at or dt.datetime.now(dt.timezone.utc)
         row = self.spark.createDataFrame([(model_name, version, source, at)], VERSION_SCHEMA)

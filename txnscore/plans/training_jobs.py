@@ -13,8 +13,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from txnscore.models import training
+from txnscore.models.export import model_tables
 from txnscore.models.package import ModelPackage
 from txnscore.models.registry import PRODUCTION
+from txnscore.models.scoring import (FOUND, PREDICTION, feature_args, load_production, register_batch_udf,
+                                     score_keys)
 from txnscore.models.versions import ModelRegistry
 from txnscore.operators import metrics, splits
 from txnscore.operators.featurestore import FeatureLookup, FeatureStore
@@ -22,8 +25,10 @@ from txnscore.operators.ids import with_dense_id
 from txnscore.operators.lookup import create_training_set
 from txnscore.operators.projections import drop_label, label_projection
 from txnscore.plans.tables import run_database, table
-from txnscore.schema import KEY, LABEL, RAW_LABEL, TABLE_FEATURES
+from txnscore.schema import DEFAULT_MODEL_NAME, KEY, LABEL, RAW_LABEL, TABLE_FEATURES
 from txnscore.session import new_run_dir
+from txnscore.streaming.core import VersionedOutput
+from txnscore.streaming.features import stream_score
 
 REGISTERED_MODEL = "anomaly_detection_model"
 FEATURE_TABLE = "transaction_features"
@@ -136,3 +141,42 @@ def flag_live_transactions(spark: SparkSession, tables_dir: str,
     package = ModelPackage(model, lookups, names, LABEL)
     keys = live_features.select(KEY)
     return package.score_keys(keys, store.read_for_lookup, keep=[KEY])
+
+
+def retrain_and_score(spark: SparkSession, tables_dir: str, request_stream: DataFrame, requests: DataFrame,
+                      params: training.BoostingParams | None = None) -> DataFrame:
+    """Retrain the classifier, promote it, and score requests by key with the version now in Production.
+
+    The fitted trees are stored in the form of ``model_nodes`` and
+    ``model_fill_values``, so every way of scoring takes them up: in batch, as a
+    stream (``request_stream`` holds the same requests), and through the SQL
+    function ``detect_anomaly``. Returns the three predictions side by side.
+    """
+    rows, _ = labelled_rows(spark, tables_dir)
+    features = list(TABLE_FEATURES)
+    fitted = training.fit(rows, features, LABEL, params)
+
+    root = new_run_dir(spark, "model-registry")
+    reg = ModelRegistry(spark, root)
+    reg.adopt_promotions(table(spark, tables_dir, "model_promotions"))
+    source = f"{root}/artifacts/{dt.datetime.now(dt.timezone.utc):%Y%m%dT%H%M%S%f}"
+    version = reg.register(DEFAULT_MODEL_NAME, source)
+    for part, frame in zip(("nodes", "fills"), model_tables(spark, fitted, features, DEFAULT_MODEL_NAME, version)):
+        frame.write.parquet(f"{source}/{part}")
+    reg.transition(DEFAULT_MODEL_NAME, version, PRODUCTION)
+
+    current = reg.source(DEFAULT_MODEL_NAME, reg.production_version(DEFAULT_MODEL_NAME))
+    model = load_production(spark.read.parquet(f"{current}/nodes"), spark.read.parquet(f"{current}/fills"),
+                            reg.promotions(), DEFAULT_MODEL_NAME)
+    stored = table(spark, tables_dir, "txn_features")
+    # Fifty trees are too large for one expression, hence the batched function.
+    predicted = register_batch_udf(spark, model, "detect_anomaly")
+    scored = score_keys(requests.select("request_id", KEY), stored, model, keep_features=True, prediction=predicted)
+    both = scored.selectExpr("request_id", KEY, f"{model.version} AS model_version", FOUND, PREDICTION,
+                             f"detect_anomaly({feature_args(model)}) AS sql_prediction")
+    streamed = stream_score(spark, request_stream, lambda keys: stored.join(keys.distinct(), KEY, "left_semi"), model,
+                            VersionedOutput(spark, new_run_dir(spark, "streamed-scores")), keep=("request_id",),
+                            prediction=predicted)
+    return (both.join(spark.read.parquet(streamed).select("request_id", F.col(PREDICTION).alias("stream_prediction")),
+                      "request_id")
+            .select("request_id", KEY, "model_version", FOUND, PREDICTION, "stream_prediction", "sql_prediction"))

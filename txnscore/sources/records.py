@@ -118,7 +118,7 @@ def infer_schema_rows(lines: DataFrame, line: str = "line") -> DataFrame:
     Names that differ only in case are one field, spelled as their most
     frequent spelling (ties to the smaller string). ``bigint`` when every
     non-null value is a JSON integer, ``double`` when all are numbers and some
-    are not, ``string`` when any value is a string (or no value is present).
+    are not, ``boolean`` when all are true or false, else ``string``.
     """
     entries = (lines.select(F.explode(record_map(F.col(line))).alias("key", "value"))
                .select("key", F.schema_of_variant("value").alias("kind")))
@@ -130,11 +130,14 @@ def infer_schema_rows(lines: DataFrame, line: str = "line") -> DataFrame:
         F.max(F.when(F.col("kind").rlike(NUMBER_TYPES) & ~F.col("kind").rlike(INTEGER_TYPES), 1)
               .otherwise(0)).alias("any_fraction"),
         F.max(F.when(F.col("kind").rlike(NUMBER_TYPES), 1).otherwise(0)).alias("any_number"),
-        F.max(F.when(~F.col("kind").isin("VOID") & ~F.col("kind").rlike(NUMBER_TYPES)
-                     & (F.col("kind") != "STRING"), 1).otherwise(0)).alias("any_other"))
+        F.max(F.when(F.col("kind") == "BOOLEAN", 1).otherwise(0)).alias("any_boolean"),
+        F.max(F.when(~F.col("kind").isin("VOID", "STRING", "BOOLEAN") & ~F.col("kind").rlike(NUMBER_TYPES), 1)
+              .otherwise(0)).alias("any_other"))
     typed_fields = best.join(kinds, "lkey").select(
         "field",
-        F.when((F.col("any_string") == 1) | (F.col("any_other") == 1), F.lit("string"))
+        F.when((F.col("any_string") == 1) | (F.col("any_other") == 1)
+               | (F.col("any_boolean") + F.col("any_number") == 2), F.lit("string"))
+         .when(F.col("any_boolean") == 1, F.lit("boolean"))
          .when(F.col("any_fraction") == 1, F.lit("double"))
          .when(F.col("any_number") == 1, F.lit("bigint"))
          .otherwise(F.lit("string")).alias("type"))
