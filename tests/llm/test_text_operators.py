@@ -85,6 +85,20 @@ def test_cutoffs_keep_their_promise_and_need_enough_labels(spark):
     assert quality_rules.choose_cutoffs(measured, labels.limit(200)).count() == 0
 
 
+def test_every_language_gets_cutoffs_from_few_labels(spark):
+    # Made up: in each of four languages, 300 good texts and 30 with many symbols.
+    words = F.concat_ws(" ", *[F.hex(F.xxhash64("id", F.lit(i))) for i in range(60)])
+    docs = spark.range(1_320).select("id", F.when(F.col("id") % 11 == 0, F.replace(words, F.lit("A"), F.lit("#")))
+                                     .otherwise(words).alias("text"), (F.col("id") % 4).cast("string").alias("lang"))
+    labels = docs.select("id", (F.col("id") % 11 != 0).alias("good"))
+    judged = quality_rules.apply_rules(docs, labels, "id", "text", "lang").join(labels, "id")
+    assert judged.where(F.col("kept") != F.col("good")).count() == 0
+    # Labels that say nothing about the text prove no cutoff that rejects many good ones.
+    noise = docs.select("id", (F.xxhash64("id") % 2 == 0).alias("good"))
+    judged = quality_rules.apply_rules(docs, noise, "id", "text", "lang").join(noise, "id")
+    assert judged.where("good AND NOT kept").count() <= 0.02 * judged.where("good").count()
+
+
 def test_binomial_probability_is_exact(spark):
     from math import comb
 

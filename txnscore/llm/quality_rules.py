@@ -1,12 +1,14 @@
 """Quality rules whose cutoffs are proven on labelled documents.
 
 Each rule rejects documents in which some measure is too high. How high is
-settled for each stratum (such as a language) on labelled documents: a cutoff
-may be used only if an exact binomial test shows that it rejects at most a
-given share of good documents. The test level is divided by the number of
-cutoffs tried over all rules and strata, so all promises hold together with
-the stated confidence. Where there are too few labels for that, a rule stays
-off. Everything is a DataFrame expression.
+settled for each stratum (such as a language) on labelled documents, for all
+rules together: starting from mild cutoffs, one rule at a time becomes stricter
+for as long as an exact binomial test shows that the rules reject at most a
+given share of good documents. The order of the steps depends on bad documents
+only and the first failure ends it, so the steps need no correction for their
+number. The test level is divided by the strata and the orders tried, and all
+promises hold together with the stated confidence. Where there are too few
+labels even for that, the rules stay off. Everything is a DataFrame expression.
 """
 
 from __future__ import annotations
@@ -26,6 +28,10 @@ FIRST_CUTOFF, CUTOFF_STEP, LEVELS = 0.01, 1.4, 28
 # At most this share of good documents may be rejected by all rules of a stratum.
 FALSE_REJECTIONS = 0.02
 ERROR_RATE = 0.05
+# Orders in which rules become stricter: those with equal numbers by turns, the others one after
+# another. Word length comes last, as it says least in scripts that put no blanks between words.
+ORDERS = ({"symbols_per_word": 0, "repeated_words": 0, "repeated_lines": 0, "word_length": 1},
+          {"symbols_per_word": 0, "repeated_words": 1, "repeated_lines": 2, "word_length": 3})
 
 
 def repeated_window_words(words: Column, width: int = 3) -> Column:
@@ -110,28 +116,41 @@ def choose_cutoffs(measured: DataFrame, labels: DataFrame, false_rejections: flo
     """``stratum, cutoffs``: for each rule in use, the level from which it rejects.
 
     ``labels`` holds ``id, good`` (NULL or repeated labels count as no or equal
-    votes). Documents that fail the base rules are left out of the test. Of the
-    cutoffs that pass, a rule takes the one that rejects most bad documents,
-    and the mildest of those.
+    votes). Documents that fail the base rules are left out of the test. Steps
+    that reject no further bad document are passed over. Of the orders, a
+    stratum takes the one that rejects most bad documents.
     """
-    rules = rule_measures()
+    def steps(order: dict[str, int]) -> Column:
+        """For each rule, the step from which it rejects the document."""
+        return F.create_map(*[x for name, value in rule_measures().items() for x in (
+            F.lit(name), F.when(_level(value) > 0, F.struct(
+                F.lit(order[name]).alias("turn"), (LEVELS - _level(value)).alias("strictness"),
+                F.lit(name).alias("rule"))))])
+
     graded = (measured.where(~base_failed()).join(labels.where("good IS NOT NULL").distinct(), "id")
-              .select("stratum", "good", F.explode(F.create_map(*[
-                  x for name, value in rules.items() for x in (F.lit(name), _level(value))])).alias("rule", "level")))
-    counts = graded.groupBy("stratum", "rule", "level").agg(
-        F.count_if("good").alias("good"), F.count_if(~F.col("good")).alias("bad"))
-    # At most LEVELS + 1 rows for each rule and stratum from here on.
-    every = Window.partitionBy("stratum", "rule")
-    above = every.orderBy(F.col("level").desc())
-    tried = counts.select("stratum", "rule", "level", F.sum("good").over(every).alias("n"),
-                          F.sum("good").over(above).alias("k"), F.sum("bad").over(above).alias("caught"))
-    share = false_rejections / len(rules)
+              .select("stratum", "good", F.posexplode(F.array(*map(steps, ORDERS))).alias("order", "steps")))
+    # One row for each stratum and order, with at most LEVELS steps for each rule.
+    useful = graded.where(~F.col("good")).groupBy(F.col("stratum").alias("_stratum"), F.col("order").alias("_order")).agg(
+        F.collect_set(F.array_min(F.map_values("steps"))).alias("useful"))
+    rejected_at = F.array_min(F.filter("useful", lambda step: F.col("steps")[step["rule"]] <= step))
+    counts = (graded.join(F.broadcast(useful), F.col("stratum").eqNullSafe(F.col("_stratum"))
+                          & (F.col("order") == F.col("_order")))
+              .select("stratum", "order", "good", rejected_at.alias("step")).groupBy("stratum", "order", "step")
+              .agg(F.count_if("good").alias("good"), F.count_if(~F.col("good")).alias("bad")))
+    every = Window.partitionBy("stratum", "order")
+    so_far = every.orderBy(F.col("step").asc_nulls_last())
+    tried = counts.select("stratum", "order", "step", F.sum("good").over(every).alias("n"),
+                          F.sum("good").over(so_far).alias("k"), F.sum("bad").over(so_far).alias("caught"))
     strata = measured.select("stratum").distinct().count()
-    allowed = error_rate / (max(1, strata) * len(rules) * LEVELS)
-    tested = (tried.where((F.col("level") > 0) & (F.col("caught") > 0) & (F.col("k") < F.col("n") * share))
-              .where(binomial_at_most(F.col("k"), F.col("n"), share) <= allowed))
-    best = tested.groupBy("stratum", "rule").agg(F.max_by("level", F.struct("caught", "level")).alias("level"))
-    return best.groupBy("stratum").agg(F.map_from_entries(F.collect_list(F.struct("rule", "level"))).alias("cutoffs"))
+    allowed = error_rate / (max(1, strata) * len(ORDERS))
+    holds = F.when(F.col("k") < F.col("n") * false_rejections, binomial_at_most(
+        F.col("k"), F.col("n"), false_rejections) <= allowed).otherwise(False)
+    passed = (tried.where("step IS NOT NULL").withColumn("passed", F.bool_and(holds).over(so_far)).where("passed")
+              .groupBy("stratum", "order", "step.rule")
+              .agg((LEVELS - F.max("step.strictness")).alias("level"), F.max("caught").alias("caught")))
+    sets = passed.groupBy("stratum", "order").agg(
+        F.max("caught").alias("caught"), F.map_from_entries(F.collect_list(F.struct("rule", "level"))).alias("cutoffs"))
+    return sets.groupBy("stratum").agg(F.max_by("cutoffs", F.struct("caught", -F.col("order"))).alias("cutoffs"))
 
 
 def judge(measured: DataFrame, cutoffs: DataFrame) -> DataFrame:
