@@ -158,6 +158,19 @@ def test_fingerprints_estimate_weighted_jaccard(spark):
     assert pair.select(weighted_sampling.likeness(F.col("a"), F.col("b"), 200)).first()[0] == pytest.approx(1 / 3, abs=0.12)
 
 
+def test_fingerprints_survive_one_edit_in_any_script(spark):
+    # Made up: texts without punctuation or blanks, each with one change in the middle.
+    han = "".join(chr(0x4E00 + i * 37 % 5000) for i in range(300))
+    words = " ".join(f"слово{i}" for i in range(200))
+    marked = " ".join(f"w{i} ###" for i in range(150))
+    rows = [(i, v, f"{t[:len(t) // 2]}{'文' * v}{t[len(t) // 2:]}") for i, t in enumerate((han, words, marked)) for v in (0, 1)]
+    prints = weighted_sampling.fingerprint_texts(
+        spark.createDataFrame(rows, "id int, edited int, text string"), ["id", "edited"], "text")
+    pairs = prints.groupBy("id").agg(*[F.max(F.when(F.col("edited") == v, F.col("fingerprint"))).alias(f"f{v}") for v in (0, 1)])
+    near = pairs.select(weighted_sampling.likeness(F.col("f0"), F.col("f1"))).collect()
+    assert len(near) == 3 and min(r[0] for r in near) > 0.8
+
+
 def test_archives_read_back(spark, scratch_dir):
     rows = [(3, "http://a", "same"), (1, "http://b", "same"), (2, None, None), (4, "http://c\r\n", ""),
             (5, "http://d", "é" * 200_000), (None, "http://e", "same")]

@@ -1,7 +1,7 @@
 """Text fingerprints by consistent weighted sampling.
 
-A text is a set of short phrases, each weighted by the characters it covers
-there. Every sample draws, for each phrase, two gamma and one uniform variable
+A text is a set of phrases, all runs of three words in it, each weighted by how
+often it occurs there. Every sample draws, for each phrase, two gamma and one uniform variable
 that depend on the phrase and the sample number only, and keeps the phrase (at a
 quantised weight) whose draw is smallest. Two texts agree in a sample with a
 probability equal to their generalised Jaccard similarity: the sum of the
@@ -15,17 +15,31 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+
+from txnscore.llm.words import split_words
+
 SAMPLES = 24
 HEX_DIGITS = 6
-# A phrase ends at a blank or line break after one of these. The letter keeps phrases
-# short in texts without punctuation; where a text is cut depends on nothing far away.
-PHRASE_ENDS = ".,;:!?|s"
+# Samples drawn in one row; few enough for Java to compile the loop that draws them.
+BLOCK = 8
+# Longer runs without white space count as one word for each character, since many
+# scripts put no blanks between words.
+LONGEST_WORD = 16
 
 
-def split_phrases(text: Column) -> Column:
-    for end in PHRASE_ENDS:
-        text = F.replace(text, F.lit(f"{end} "), F.lit(f"{end}\n"))
-    return F.split(text, "\n")
+def phrase_hashes(pieces: Column) -> Column:
+    """A hash for every three words in a row, given a text cut at white space.
+
+    Fewer than three words make one phrase, and none make none.
+    """
+    is_long = lambda w: F.char_length(w) > LONGEST_WORD
+    words = F.when(F.exists(pieces, is_long), F.flatten(F.transform(
+        pieces, lambda w: F.when(is_long(w), F.split(w, "")).otherwise(F.array(w))))).otherwise(pieces)
+    hashes = F.transform(F.filter(words, lambda w: w != ""), lambda w: F.xxhash64(w))
+    # transform() over a one-element array evaluates its content once for all uses.
+    return F.transform(F.array(hashes), lambda h: F.transform(
+        F.slice(h, 1, F.when(F.size(h) > 0, F.greatest(F.size(h) - 2, F.lit(1))).otherwise(0)),
+        lambda first, i: F.xxhash64(first, F.get(h, i + 1), F.get(h, i + 2))))[0]
 
 
 def _uniform(bits: str, shift: int, width: int) -> str:
@@ -57,19 +71,22 @@ def fingerprint_texts(texts: DataFrame, id_cols: list[str], text_col: str,
     """
     ids = [F.col(c).alias(f"id{i}") for i, c in enumerate(id_cols)]
     names = [f"id{i}" for i in range(len(id_cols))]
-    phrases = texts.select(*ids, F.explode(split_phrases(F.coalesce(F.col(text_col), F.lit("")))).alias("phrase"))
-    terms = (phrases.select(*names, F.when(F.btrim("phrase") != "", F.xxhash64("phrase")).alias("phrase"),
-                            F.char_length("phrase").alias("characters"))
-             .groupBy(*names, "phrase").agg(F.sum("characters").alias("weight"))
-             .select(*names, F.when(F.col("phrase").isNotNull(), F.ln("weight")).alias("log_weight"),
-                     *[F.xxhash64("phrase", F.lit(i)).alias(f"h{i}") for i in range(2 * samples)]))
-    drawn = terms.groupBy(*names).agg(*[
+    pieces = texts.select(*ids, split_words(F.coalesce(F.col(text_col), F.lit(""))).alias("pieces"))
+    phrases = pieces.select(*names, F.explode_outer(phrase_hashes(F.col("pieces"))).alias("phrase"))
+    terms = (phrases.groupBy(*names, "phrase").agg(F.count("*").alias("weight"))
+             .select(*names, F.when(F.col("phrase").isNotNull(), F.ln("weight")).alias("log_weight"), "phrase",
+                     F.explode(F.sequence(F.lit(0), F.lit((samples - 1) // BLOCK))).alias("block"))
+             .select(*names, "block", "log_weight",
+                     *[F.xxhash64("phrase", F.col("block") * (2 * BLOCK) + i).alias(f"h{i}") for i in range(2 * BLOCK)]))
+    drawn = terms.groupBy(*names, "block").agg(*[
         F.min(draw(f"h{2 * i}", f"h{2 * i + 1}", "log_weight")).alias(f"s{i}")
-        for i in range(samples)])
+        for i in range(BLOCK)])
     digits = [F.expr(f"if(s{i} IS NULL, '{'0' * HEX_DIGITS}', "
-                     f"right(lpad(hex(xxhash64(s{i})), 16, '0'), {HEX_DIGITS}))") for i in range(samples)]
-    return drawn.select(*[F.col(n).alias(c) for n, c in zip(names, id_cols, strict=True)],
-                        F.concat(*digits).alias("fingerprint"))
+                     f"right(lpad(hex(xxhash64(s{i})), 16, '0'), {HEX_DIGITS}))") for i in range(BLOCK)]
+    blocks = drawn.select(*names, F.struct("block", F.concat(*digits).alias("digits")).alias("part"))
+    joined = blocks.groupBy(*names).agg(F.array_join(F.sort_array(F.collect_list("part"))["digits"], "").alias("joined"))
+    return joined.select(*[F.col(n).alias(c) for n, c in zip(names, id_cols, strict=True)],
+                         F.substring("joined", 1, samples * HEX_DIGITS).alias("fingerprint"))
 
 
 def likeness(a: Column, b: Column, samples: int = SAMPLES) -> Column:
