@@ -171,6 +171,16 @@ def test_fingerprints_survive_one_edit_in_any_script(spark):
     assert len(near) == 3 and min(r[0] for r in near) > 0.8
 
 
+def test_fingerprints_tell_near_copies_apart(spark):
+    # Made up: 200 texts and copies whose last ten words differ, with a similarity of 0.9.
+    words = lambda i, v: " ".join(f"t{i}w{k}" if k < 182 else f"t{i}v{v}w{k}" for k in range(192))
+    rows = [(i, v, words(i, v)) for i in range(200) for v in (0, 1)]
+    prints = weighted_sampling.fingerprint_texts(
+        spark.createDataFrame(rows, "id int, edited int, text string"), ["id", "edited"], "text")
+    pairs = prints.groupBy("id").agg(*[F.max(F.when(F.col("edited") == v, F.col("fingerprint"))).alias(f"f{v}") for v in (0, 1)])
+    assert pairs.where(weighted_sampling.likeness(F.col("f0"), F.col("f1")) < 0.8).count() <= 6
+
+
 def test_archives_read_back(spark, scratch_dir):
     rows = [(3, "http://a", "same"), (1, "http://b", "same"), (2, None, None), (4, "http://c\r\n", ""),
             (5, "http://d", "é" * 200_000), (None, "http://e", "same")]

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from txnscore.llm.words import split_words
 
-SAMPLES = 24
+SAMPLES = 64
 HEX_DIGITS = 6
 # Samples drawn in one row; few enough for Java to compile the loop that draws them.
 BLOCK = 8
