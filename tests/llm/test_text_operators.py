@@ -217,6 +217,23 @@ def test_licences(spark):
     assert {r.id: r.licences for r in got} == {1: ["Apache-2.0"], 2: [], 3: [], 4: ["MIT", "All-rights-reserved"]}
 
 
+def test_licences_in_wrapped_texts():
+    matcher = licenses.LicenceMatcher(licenses.SENTENCES, licenses.RULES)
+    found = lambda text: matcher.licences(matcher.identifiers(text))
+    assert found("This work is licensed under the\nGNU General Public License, version\n3.") == ["GPL-3.0-only"]
+    assert found("Copyright 2020 A\nAll rights reserved\nMore") == ["All-rights-reserved"]
+    assert found("   Apache License\n   Version 2.0, January 2004\n   http://www.apache.org/licenses/\n") == ["Apache-2.0"]
+    assert found("This library is free software; you can redistribute it and/or\nmodify it under the terms of the GNU "
+                 "Lesser General Public\nLicense as published by the Free Software Foundation; either\nversion 2.1 of "
+                 "the License, or (at your option) any later version.") == ["LGPL-2.1-or-later"]
+    assert found("This Source Code Form is subject to the terms of the\nMozilla Public License, v. 2.0.") == ["MPL-2.0"]
+    assert found("This work is licensed under a\nCreative Commons Attribution-ShareAlike 4.0\nInternational "
+                 "License.") == ["CC-BY-SA-4.0"]
+    # Every sentence is found again when it is wrapped before each of its words.
+    for name, sentence in licenses.SENTENCES.items():
+        assert matcher.identifiers(sentence.replace(" ", "\n")) == [name]
+
+
 def test_grades_of_held_out_texts(spark):
     rng = np.random.default_rng(7)
     # Made up: grade 0 texts hold a marker word, grade 1 texts many marks.

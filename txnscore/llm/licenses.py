@@ -55,8 +55,53 @@ SENTENCES = {
         "Neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote "
         "products derived from this software without specific prior written permission"),
     "reserved": "All rights reserved",
+    "apache-2-title": "Apache License Version 2.0, January 2004",
+    "gpl-2-title": "GNU General Public License Version 2, June 1991",
+    "gpl-3-title": "GNU General Public License Version 3, 29 June 2007",
+    "lgpl-2.1-title": "GNU Lesser General Public License Version 2.1, February 1999",
+    "lgpl-3-title": "GNU Lesser General Public License Version 3, 29 June 2007",
+    "agpl-3-title": "GNU Affero General Public License Version 3, 19 November 2007",
+    "gpl-terms": (
+        "you can redistribute it and/or modify it under the terms of the GNU General Public License as published by "
+        "the Free Software Foundation"),
+    "gpl-2-terms": (
+        "you can redistribute it and/or modify it under the terms of the GNU General Public License version 2 as "
+        "published by the Free Software Foundation"),
+    "lgpl-terms": (
+        "you can redistribute it and/or modify it under the terms of the GNU Lesser General Public License as "
+        "published by the Free Software Foundation"),
+    "version-2-or-later": "either version 2 of the License, or (at your option) any later version",
+    "version-2.1-or-later": "either version 2.1 of the License, or (at your option) any later version",
+    "version-3-or-later": "either version 3 of the License, or (at your option) any later version",
+    "lgpl-3-or-later": (
+        "This program is free software: you can redistribute it and/or modify it under the terms of the GNU Lesser "
+        "General Public License as published by the Free Software Foundation, either version 3 of the License, or (at "
+        "your option) any later version"),
+    "agpl-3-or-later": (
+        "This program is free software: you can redistribute it and/or modify it under the terms of the GNU Affero "
+        "General Public License as published by the Free Software Foundation, either version 3 of the License, or (at "
+        "your option) any later version"),
+    "mpl-2-title": "Mozilla Public License Version 2.0",
+    # The notice goes on with "v. 2.0"; its sentence ends at the first mark.
+    "mpl-2-notice": "This Source Code Form is subject to the terms of the Mozilla Public License, v",
+    "isc-grant": (
+        "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby "
+        "granted, provided that the above copyright notice and this permission notice appear in all copies"),
+    "isc-grant-and": (
+        "Permission to use, copy, modify, and distribute this software for any purpose with or without fee is hereby "
+        "granted, provided that the above copyright notice and this permission notice appear in all copies"),
+    "unlicense": "This is free and unencumbered software released into the public domain",
+    "cc0-title": "CC0 1.0 Universal",
+    "cc0-legal-title": "Creative Commons Legal Code CC0 1.0 Universal",
 }
 
+# Creative Commons notices written out in full.
+CC_TERMS = {"BY": "Attribution", "BY-SA": "Attribution-ShareAlike", "BY-ND": "Attribution-NoDerivatives",
+            "BY-NC": "Attribution-NonCommercial", "BY-NC-SA": "Attribution-NonCommercial-ShareAlike",
+            "BY-NC-ND": "Attribution-NonCommercial-NoDerivatives"}
+SENTENCES |= {f"cc-{code.lower()}-{article}": f"This work is licensed under {article} Creative Commons {terms} 4.0 "
+              "International License" for code, terms in CC_TERMS.items() for article in ("a", "the")}
+
 # Licence and the sentences that establish it, tried from top to bottom.
 RULES = (
     ("BSD-3-Clause", ("bsd-grant", "bsd-source", "bsd-binary", "bsd-names")),
@@ -73,11 +118,32 @@ RULES = (
     ("CC-BY-NC-4.0", ("cc-by-nc-notice",)),
     ("CC-BY-4.0", ("cc-by-notice",)),
     ("CC-BY-SA-4.0", ("cc-by-sa-notice",)),
+    ("Apache-2.0", ("apache-2-title",)),
+    ("GPL-2.0-or-later", ("gpl-terms", "version-2-or-later")),
+    ("GPL-3.0-or-later", ("gpl-terms", "version-3-or-later")),
+    ("LGPL-2.1-or-later", ("lgpl-terms", "version-2.1-or-later")),
+    ("LGPL-3.0-or-later", ("lgpl-terms", "version-3-or-later")),
+    ("LGPL-3.0-or-later", ("lgpl-3-or-later",)),
+    ("AGPL-3.0-or-later", ("agpl-3-or-later",)),
+    ("GPL-2.0-only", ("gpl-2-terms",)),
+    ("GPL-2.0-only", ("gpl-2-title",)),
+    ("GPL-3.0-only", ("gpl-3-title",)),
+    ("LGPL-2.1-only", ("lgpl-2.1-title",)),
+    ("LGPL-3.0-only", ("lgpl-3-title",)),
+    ("AGPL-3.0-only", ("agpl-3-title",)),
+    ("MPL-2.0", ("mpl-2-title",)),
+    ("MPL-2.0", ("mpl-2-notice",)),
+    ("ISC", ("isc-grant",)),
+    ("ISC", ("isc-grant-and",)),
+    ("Unlicense", ("unlicense",)),
+    ("CC0-1.0", ("cc0-title",)),
+    ("CC0-1.0", ("cc0-legal-title",)),
+    *((f"CC-{code}-4.0", (f"cc-{code.lower()}-{article}",)) for code in CC_TERMS for article in ("a", "the")),
     ("All-rights-reserved", ("reserved",)),
 )
 
-# A sentence ends at a mark followed by white space, or where a line begins anew with a capital or digit.
-BREAKS = re.compile(r"[.;!?]+(?=\s|$)|\n(?=\s*[A-Z0-9\n])")
+# A sentence ends at a mark followed by white space, or at a blank line.
+ENDS = re.compile(r"[.;!?]+(?=\s|$)|\n[^\S\n]*(?=\n)")
 WORDS = re.compile(r"[^\W_]+")
 
 
@@ -90,19 +156,35 @@ class LicenceMatcher:
     def __init__(self, sentences: dict[str, str], rules: tuple[tuple[str, tuple[str, ...]], ...]) -> None:
         self.known = {normalise(sentence): name for name, sentence in sentences.items()}
         self.first_words = {sentence.split(" ")[0] for sentence in self.known}
+        self.longest = max(map(len, self.known), default=0)
         self.rules = rules
 
     def identifiers(self, text: str) -> list[str]:
         """The known sentences of a text in order; others between them are passed over."""
         found = []
-        for sentence in BREAKS.split(text):
-            first = WORDS.search(sentence)
-            if first and first[0].lower() in self.first_words:
-                name = self.known.get(normalise(sentence))
+        for sentence in ENDS.split(text):
+            lines, at = sentence.split("\n"), 0
+            while at < len(lines):
+                name, at = self._longest_match(lines, at)
                 if name:
                     found.append(name)
         return found
 
+    # A line break may end a sentence without a mark, or only wrap it.
+    def _longest_match(self, lines: list[str], at: int) -> tuple[str | None, int]:
+        """The longest known sentence that starts with line ``at``, and the line after it."""
+        name, after = None, at + 1
+        first = WORDS.search(lines[at])
+        if first and first[0].lower() in self.first_words:
+            words = ""
+            for end in range(at, len(lines)):
+                words = f"{words} {normalise(lines[end])}".strip()
+                if len(words) > self.longest:
+                    break
+                if words in self.known:
+                    name, after = self.known[words], end + 1
+        return name, after
+
     def licences(self, identifiers: list[str]) -> list[str]:
         """Licences by the place of their first sentence; each run of sentences counts once."""
         left, found = list(identifiers), []
