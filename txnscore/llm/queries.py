@@ -8,8 +8,8 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from txnscore.llm import (byte_bpe, licenses, packing, quality_classifier, quality_rules, simhash, token_counts,
-                          warc)
+from txnscore.llm import (byte_bpe, licenses, packing, periodic_runs, quality_classifier, quality_rules, simhash,
+                          token_counts, warc)
 from txnscore.session import new_run_dir
 
 TOKEN_LIMIT = 2048
@@ -100,3 +100,21 @@ def pack_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def pack(docs: DataFrame) -> DataFrame:
     return packing.pack(docs.select("doc_id", F.octet_length("text").alias("n_bytes")), "doc_id", "n_bytes")
+
+
+def describe_runs(docs: DataFrame) -> DataFrame:
+    """The periodic runs of every document: their number, the most repeated one, and digests.
+
+    ``docs`` holds ``doc_id`` and ``text``. The run with the greatest exact length by period is given by its ``start``,
+    ``length``, ``period`` and ``exponent_milli``, thousandths of a repeat rounded down; all are NULL without runs.
+    """
+    found = periodic_runs.periodic_runs(docs, "doc_id", "text")
+    # Fractions are compared by cross-multiplication; runs come by start and period, so the first of equals stays.
+    most = F.reduce(F.slice("runs", 2, F.greatest(F.size("runs"), F.lit(1))), F.get("runs", F.lit(0)), lambda best, run: F.when(
+        run["length"] * best["period"] > best["length"] * run["period"], run).otherwise(best))
+    lines = F.transform("runs", lambda r: F.concat_ws(",", r["start"], r["length"], r["period"]))
+    digest = F.sha2(F.concat(F.array_join(lines, "\n"), F.when(F.size("runs") > 0, F.lit("\n")).otherwise("")), 256)
+    return found.select("id", "runs", "collapsed", most.alias("most")).select(
+        F.col("id").alias("doc_id"), F.size("runs").cast("bigint").alias("n_runs"), "most.start", "most.length", "most.period",
+        F.expr("1000 * most.length div most.period").alias("exponent_milli"),
+        digest.alias("runs_sha256"), F.sha2("collapsed", 256).alias("collapsed_sha256"))
