@@ -8,8 +8,8 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from txnscore.llm import (byte_bpe, licenses, packing, periodic_runs, quality_classifier, quality_rules, simhash,
-                          token_counts, warc)
+from txnscore.llm import (byte_bpe, context_mixing, licenses, packing, periodic_runs, quality_classifier, quality_rules,
+                          simhash, token_counts, warc)
 from txnscore.session import new_run_dir
 
 TOKEN_LIMIT = 2048
@@ -118,3 +118,11 @@ def describe_runs(docs: DataFrame) -> DataFrame:
         F.col("id").alias("doc_id"), F.size("runs").cast("bigint").alias("n_runs"), "most.start", "most.length", "most.period",
         F.expr("1000 * most.length div most.period").alias("exponent_milli"),
         digest.alias("runs_sha256"), F.sha2("collapsed", 256).alias("collapsed_sha256"))
+
+
+def score_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How likely every document is under a language model of nine tenths of them."""
+    docs = _table(spark, tables_dir, "documents").select("doc_id", "text")
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 10 == 0
+    scored = context_mixing.score_texts(docs, "doc_id", "text", ~held_out).withColumnRenamed("id", "doc_id")
+    return scored.withColumn("held_out", held_out)
