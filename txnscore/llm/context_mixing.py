@@ -41,9 +41,9 @@ SEGMENT = 1 << 15
 STEPS = 16.0
 SURE = 24
 GATES = 9
-BLOCK_WORDS = 64
+BLOCK_WORDS = 128
 RATE = 0.003
-WORDS_PER_BATCH = 1 << 14
+WORDS_PER_BATCH = 1 << 16
 # One in so many training texts, and words, teaches the mixer instead of the tables.
 MIXER_SHARE = 9
 SMOOTHING = 0.1
