@@ -22,7 +22,7 @@ production AS (SELECT version FROM stage_now WHERE model_name = 'fraud_detector'
 
 
 def scored_ctes(rows_cte: str, version_sql: str, model: str = "fraud_detector") -> str:
-    """CTEs ending in ``scores(rk, prediction)`` for the rows of ``rows_cte``.
+    """CTEs ending in ``scores(rk, prediction, score)`` for the rows of ``rows_cte``.
 
     ``rows_cte`` must define ``r(rk, <feature columns>)`` with a unique ``rk``.
     """
@@ -65,7 +65,8 @@ scores AS (
   -- a tree whose path ends at a missing node or value leaves the score NULL: not flagged
   SELECT k.rk,
          CASE WHEN count(l.tree_id) = (SELECT count(DISTINCT tree_id) FROM nodes)
-               AND list_reduce(list(l.v ORDER BY l.tree_id), lambda a, b: a + b) > 0 THEN 1.0 ELSE 0.0 END AS prediction
+               AND list_reduce(list(l.v ORDER BY l.tree_id), lambda a, b: a + b) > 0 THEN 1.0 ELSE 0.0 END AS prediction,
+         list_reduce(list(l.v ORDER BY l.tree_id), lambda a, b: a + b) AS score
   FROM (SELECT rk FROM r) k LEFT JOIN leaves l ON l.rk = k.rk GROUP BY k.rk
 )"""
 
