@@ -57,6 +57,22 @@ def test_byte_bpe_equals_the_library_and_decodes_back(texts):
     assert edited == encoder.extend(b"internationalism", [])
 
 
+def test_byte_bpe_decodes_missing_ids_and_forgets_long_texts(spark, monkeypatch):
+    path = tokenizer("byte_bpe_multi_50k.tiktoken")
+    rows = spark.createDataFrame([(1, None), (2, []), (3, [0, 256, 0]), (4, None)], "id int, token_ids array<int>")
+    with open(path, "rb") as f:
+        encoder = byte_bpe.PrefixEncoder(f.read())
+    want = encoder.tokens[0] + encoder.tokens[256] + encoder.tokens[0]
+    assert {r.id: bytes(r.decoded) for r in byte_bpe.decode_ids(rows, path).collect()} == {1: b"", 2: b"", 3: want, 4: b""}
+    # Made up: many long texts without blanks, and more words than may be remembered.
+    monkeypatch.setattr(byte_bpe, "REMEMBERED_BYTES", 1 << 18)
+    library = tiktoken.Encoding("own", pat_str=byte_bpe.SPLIT_PATTERN, mergeable_ranks=encoder.ranks, special_tokens={})
+    for i in range(20):
+        texts = [f"{i}x" * 500 + f" word{i}{k}, again{k}." for k in range(200)]
+        assert [np.frombuffer(p, np.int32).tolist() for p in encoder.encode(texts)] == [library.encode_ordinary(t) for t in texts]
+        assert max(map(len, encoder.known), default=0) <= 64 and encoder.known.held <= 1 << 18
+
+
 def test_quality_measures_equal_a_plain_count(texts):
     def plain(text: str) -> tuple[int, ...]:
         words = re.findall(r"[^\x20\x09-\x0D]+", text)

@@ -31,7 +31,30 @@ from txnscore.llm.token_counts import WHITE_SPACE
 SPLIT_PATTERN = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+"
                  r"|\s+(?!\S)|\s+")
 NEVER = 1 << 40
-REMEMBERED_CHUNKS = 700_000
+REMEMBERED_PAIRS = 700_000
+# Bytes that remembered chunks, and remembered pieces, may take; longer ones are not kept.
+REMEMBERED_BYTES = 96 << 20
+LONGEST_REMEMBERED = 64
+
+
+class Memory(dict):
+    """Packed ids by text, within :data:`REMEMBERED_BYTES`.
+
+    Everything can be read until :meth:`settle`, which then forgets long texts, and all if there are too many.
+    """
+
+    held = 0
+
+    def settle(self, added: dict[str, bytes]) -> None:
+        for text, ids in added.items():
+            if len(text) > LONGEST_REMEMBERED:
+                del self[text]
+            else:
+                # Objects and their place in the table take some 200 bytes besides their content.
+                self.held += 200 + 2 * len(text) + len(ids)
+        if self.held > REMEMBERED_BYTES:
+            self.clear()
+            self.held = 0
 
 
 def read_ranks(rank_lines: bytes) -> dict[bytes, int]:
@@ -47,13 +70,15 @@ class PrefixEncoder:
         self.tokens = {rank: token for token, rank in self.ranks.items()}
         strict = split_pattern.replace(r"[^\s", f"[^{WHITE_SPACE}").replace(r"\s", f"[{WHITE_SPACE}]")
         self.pieces = regex.compile(strict.replace(r"\S", f"[^{WHITE_SPACE}]"))
+        # Whether a blank and plain letters, by far the most frequent chunk, stay one piece.
+        self.keeps_words = self.pieces.findall(" word") == [" word"]
         # A piece never crosses from text into white space, so these chunks are independent.
         self.chunks = regex.compile(f"[{WHITE_SPACE}]*[^{WHITE_SPACE}]+|[{WHITE_SPACE}]+")
         self.halves: dict[int, tuple[int, int] | None] = {}
         self.left_edges: dict[int, list[tuple[int, int]]] = {}
         self.right_edges: dict[int, list[tuple[int, int]]] = {}
         self.compatible_pairs: dict[int, bool] = {}
-        self.known: dict[str, bytes] = {}
+        self.known, self.known_pieces = Memory(), Memory()
         # Tokens by their last two bytes, as lengths from long to short: what can end here.
         endings: dict[bytes, set[int]] = {}
         for token, rank in self.ranks.items():
@@ -116,7 +141,7 @@ class PrefixEncoder:
                 i += 1
             else:
                 j += 1
-        if len(self.compatible_pairs) >= REMEMBERED_CHUNKS:
+        if len(self.compatible_pairs) >= REMEMBERED_PAIRS:
             self.compatible_pairs.clear()
         self.compatible_pairs[left << 20 | right] = answer
         return answer
@@ -155,38 +180,42 @@ class PrefixEncoder:
             at -= len(self.tokens[ids[-1]])
         return ids[::-1]
 
-    def learn(self, chunks: set[str]) -> None:
-        """Remember the packed ids of new chunks.
+    def encode_pieces(self, pieces: set[str]) -> dict[str, bytes]:
+        """The packed ids of each piece.
 
         Taken in alphabetical order, a piece mostly starts like the one before
         it and keeps that part of its table.
         """
-        if len(self.known) + len(chunks) > REMEMBERED_CHUNKS:
-            self.known = {}
+        found = {}
         before, last = b"", []
-        for chunk in sorted(chunks):
-            ids = []
-            for text in self.pieces.findall(chunk):
-                piece = text.encode("utf-8")
-                whole = self.ranks.get(piece)
-                if whole is not None:
-                    ids.append(whole)
-                    continue
+        for text in sorted(pieces):
+            piece = text.encode("utf-8")
+            whole = self.ranks.get(piece)
+            if whole is None:
                 shared = next((i for i, (a, b) in enumerate(zip(before, piece, strict=False)) if a != b),
                               min(len(before), len(piece)))
                 before, last = piece, self.extend(piece, last[:shared])
-                ids += self.read_off(last)
-            self.known[chunk] = array("i", ids).tobytes()
+                found[text] = array("i", self.read_off(last)).tobytes()
+            else:
+                found[text] = array("i", (whole,)).tobytes()
+        return found
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """The ids of each text as packed 32-bit integers."""
         cut = [self.chunks.findall(text) for text in texts]
-        new = set().union(*cut).difference(self.known)
-        if new:
-            # What is remembered may be dropped while learning, so learn what these texts need.
-            full = len(self.known) + len(new) > REMEMBERED_CHUNKS
-            self.learn(set().union(*cut) if full else new)
-        return [b"".join(map(self.known.__getitem__, chunks)) for chunks in cut]
+        fresh = set().union(*cut).difference(self.known)
+        words = {c for c in fresh if c[0] == " " and c.isascii() and c[1:].isalpha()} if self.keeps_words else set()
+        chunks = {chunk: self.pieces.findall(chunk) for chunk in fresh.difference(words)}
+        pieces = self.encode_pieces(words.union(*chunks.values()).difference(self.known_pieces))
+        self.known_pieces.update(pieces)
+        ids_of = self.known_pieces.__getitem__
+        new = {chunk: b"".join(map(ids_of, parts)) for chunk, parts in chunks.items()}
+        new.update(zip(words, map(ids_of, words), strict=True))
+        self.known.update(new)
+        packed = [b"".join(map(self.known.__getitem__, chunks)) for chunks in cut]
+        self.known_pieces.settle(pieces)
+        self.known.settle(new)
+        return packed
 
 
 @lru_cache(maxsize=2)
@@ -195,8 +224,22 @@ def _encoder(rank_lines: bytes, split_pattern: str) -> PrefixEncoder:
 
 
 @lru_cache(maxsize=2)
-def _tokens(rank_lines: bytes) -> dict[int, bytes]:
-    return {rank: token for token, rank in read_ranks(rank_lines).items()}
+def _tokens(rank_lines: bytes) -> pa.Array:
+    """The bytes of every token, at the place that its id names."""
+    tokens = {rank: token for token, rank in read_ranks(rank_lines).items()}
+    return pa.array([tokens.get(i) for i in range(max(tokens, default=-1) + 1)], pa.binary())
+
+
+def join_tokens(ids: pa.ListArray, tokens: pa.Array) -> pa.Array:
+    """The bytes that each list of ids stands for; an unknown id is an error."""
+    ends = np.concatenate(([0], np.cumsum(ids.value_lengths().fill_null(0).to_numpy())))
+    pieces = tokens.take(ids.flatten())
+    if pieces.null_count:
+        raise ValueError("unknown token id")
+    # The pieces already lie one after the other, so texts only need their own limits.
+    _, offsets, content = pieces.buffers()
+    limits = np.frombuffer(offsets, np.int32, len(pieces) + 1)[ends] if len(pieces) else np.zeros(len(ends), np.int32)
+    return pa.Array.from_buffers(pa.binary(), len(ids), [None, pa.py_buffer(limits.tobytes()), content or pa.py_buffer(b"")])
 
 
 def _rank_lines(df: DataFrame, rank_file: str):
@@ -235,10 +278,9 @@ def decode_ids(encoded: DataFrame, rank_file: str) -> DataFrame:
     columns = encoded.drop("decoded").columns
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        token = _tokens(lines.value).__getitem__
+        tokens = _tokens(lines.value)
         for batch in slices(batches):
-            texts = [b"".join(map(token, ids or ())) for ids in batch.column(at).to_pylist()]
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(texts, pa.binary())],
+            yield pa.RecordBatch.from_arrays([*batch.columns, join_tokens(batch.column(at), tokens)],
                                              names=[*columns, "decoded"])
 
     schema = encoded.select("*", F.lit(b"").alias("decoded")).schema
