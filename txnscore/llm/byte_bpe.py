@@ -80,11 +80,11 @@ class PrefixEncoder:
         self.compatible_pairs: dict[int, bool] = {}
         self.known, self.known_pieces = Memory(), Memory()
         # Tokens by their last two bytes, as lengths from long to short: what can end here.
-        endings: dict[bytes, set[int]] = {}
+        endings: dict[int, set[int]] = {}
         for token, rank in self.ranks.items():
-            if self.split_token(rank) != (-1, -1):
-                endings.setdefault(token[-2:], set()).add(len(token))
-        self.endings = {end: sorted(lengths, reverse=True) for end, lengths in endings.items()}
+            if len(token) > 1 and self.split_token(rank) != (-1, -1):
+                endings.setdefault(token[-2] << 8 | token[-1], set()).add(len(token))
+        self.endings = [sorted(endings.get(end, ()), reverse=True) for end in range(1 << 16)]
 
     def split_token(self, token: int) -> tuple[int, int] | None:
         """The two tokens whose merge makes ``token``; None for a single byte.
@@ -153,8 +153,10 @@ class PrefixEncoder:
         start afresh; cut it at the first changed byte after an edit).
         """
         ranks, endings, checked = self.ranks, self.endings, self.compatible_pairs
+        if not last and piece:
+            last.append(ranks[piece[:1]])
         for end in range(len(last) + 1, len(piece) + 1):
-            for length in endings.get(piece[max(0, end - 2):end], ()):
+            for length in endings[piece[end - 2] << 8 | piece[end - 1]]:
                 start = end - length
                 if start < 0:
                     continue
