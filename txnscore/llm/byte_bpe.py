@@ -31,9 +31,9 @@ from txnscore.llm.token_counts import WHITE_SPACE
 SPLIT_PATTERN = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+"
                  r"|\s+(?!\S)|\s+")
 NEVER = 1 << 40
-REMEMBERED_PAIRS = 700_000
+REMEMBERED_PAIRS = 300_000
 # Bytes that remembered chunks, and remembered pieces, may take; longer ones are not kept.
-REMEMBERED_BYTES = 96 << 20
+REMEMBERED_BYTES = 40 << 20
 LONGEST_REMEMBERED = 64
 
 
@@ -259,7 +259,7 @@ def encode_texts(texts: DataFrame, id_col: str, text_col: str, rank_file: str,
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = _encoder(lines.value, split_pattern)
-        for batch in slices(batches, 2048):
+        for batch in slices(batches, 1024):
             packed = encoder.encode([t or "" for t in batch.column(1).to_pylist()])
             ends = np.cumsum([0, *(len(p) // 4 for p in packed)], dtype=np.int32)
             ids = pa.ListArray.from_arrays(pa.array(ends), pa.array(np.frombuffer(b"".join(packed), np.int32)))
