@@ -250,6 +250,17 @@ def test_licences_in_wrapped_texts():
         assert matcher.identifiers(sentence.replace(" ", "\n")) == [name]
 
 
+def test_a_named_holder_keeps_the_third_clause():
+    matcher = licenses.LicenceMatcher(licenses.SENTENCES, licenses.RULES)
+    clauses = [licenses.SENTENCES[name] for name in ("bsd-grant", "bsd-source", "bsd-binary", "bsd-names")]
+    found = lambda parts: matcher.licences(matcher.identifiers("\n\n".join(f"{p}." for p in parts)))
+    # An invented company stands where the template says "the copyright holder".
+    named = clauses[3].replace("the copyright holder", "Example Data\nSystems, Inc.", 1)
+    assert named != clauses[3]
+    assert found(clauses) == found([*clauses[:3], named]) == ["BSD-3-Clause"]
+    assert found(clauses[:3]) == ["BSD-2-Clause"]
+
+
 def test_grades_of_held_out_texts(spark):
     rng = np.random.default_rng(7)
     # Made up: grade 0 texts hold a marker word, grade 1 texts many marks.

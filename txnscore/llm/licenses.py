@@ -142,9 +142,12 @@ RULES = (
     ("All-rights-reserved", ("reserved",)),
 )
 
-# A sentence ends at a mark followed by white space, or at a blank line.
-ENDS = re.compile(r"[.;!?]+(?=\s|$)|\n[^\S\n]*(?=\n)")
+# A sentence ends at a mark followed by white space, or at a blank line, but not at the short form of a company's kind.
+ENDS = re.compile(r"(?<!\bInc)(?<!\bLtd)(?<!\bCorp)(?<!\bCo)[.;!?]+(?=\s|$)|\n[^\S\n]*(?=\n)")
 WORDS = re.compile(r"[^\W_]+")
+# A clause that names its holder counts like the one that says "the copyright holder".
+HOLDER = re.compile(r"^(neither the name of) .+? (nor the names of)\b")
+LONGEST_HOLDER = 200
 
 
 def normalise(sentence: str) -> str:
@@ -179,10 +182,11 @@ class LicenceMatcher:
             words = ""
             for end in range(at, len(lines)):
                 words = f"{words} {normalise(lines[end])}".strip()
-                if len(words) > self.longest:
+                if len(words) > self.longest + LONGEST_HOLDER:
                     break
-                if words in self.known:
-                    name, after = self.known[words], end + 1
+                known = self.known.get(HOLDER.sub(r"\1 the copyright holder \2", words))
+                if known:
+                    name, after = known, end + 1
         return name, after
 
     def licences(self, identifiers: list[str]) -> list[str]:
