@@ -107,6 +107,38 @@ def test_change_log_keeps_streams_apart_and_takes_corrections_back(spark):
     assert send(1, (1, 10, 0, "x back")) == [(1, 8), (2, 21)]
 
 
+def test_withdrawn_sources_leave_no_trace(spark):
+    store = FeatureStore(spark, run_database("t_fs"))
+    store.create_table("t", "k", KV)
+    store.write_table("t", spark.createDataFrame([(1, 10), (2, 20)], KV))
+
+    def send(batch_id, *rows):
+        """Each row: key, value, the made-up text it was read from, and its file."""
+        store.append_changes("t", spark.createDataFrame([(*r, i) for i, r in enumerate(rows)],
+                                                        "k bigint, v bigint, line string, file string, o bigint"),
+                             batch_id, order="o", record="line", source="file")
+
+    def withdraw(*files):
+        store.withdraw("t", spark.createDataFrame([(f,) for f in files], "f string"))
+        return _rows(store.read_table("t"), "k", "v")
+
+    send(0, (1, 11, "a", "good"), (3, 30, "b", "bad"), (2, 21, "c", "bad"))
+    # "c" comes again, after a change that it must now replace
+    send(1, (1, 12, "d", "bad"), (2, 22, "e", "good"), (2, 21, "c", "late"), (4, 40, "f", None))
+    assert _rows(store.read_table("t"), "k", "v") == [(1, 12), (2, 22), (3, 30), (4, 40)]
+    assert withdraw(None, "unknown") == [(1, 12), (2, 22), (3, 30), (4, 40)]
+    kept = [(1, 11), (2, 21), (4, 40)]
+    assert withdraw("bad") == kept and withdraw("bad", "bad") == kept
+    # a batch written again stays withdrawn
+    send(0, (1, 11, "a", "good"), (3, 30, "b", "bad"), (2, 21, "c", "bad"))
+    assert _rows(store.read_table("t"), "k", "v") == kept
+    store.compact("t")
+    assert _rows(store.read_table("t"), "k", "v") == kept and withdraw("good") == kept
+    # a record that only a withdrawn source had delivered is new when it comes from another
+    send(2, (3, 30, "b", "mended"), (1, 11, "a", "mended"))
+    assert _rows(store.read_table("t"), "k", "v") == [(1, 11), (2, 21), (3, 30), (4, 40)]
+
+
 @pytest.mark.parametrize("fold", ["compact", "merge"])
 def test_replay_after_folding_the_log_changes_nothing(spark, fold):
     store, send = _keyed_store(spark)

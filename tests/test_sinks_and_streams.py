@@ -13,6 +13,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from txnscore.operators.featurestore import FeatureStore
 from txnscore.plans.tables import run_database
 from txnscore.sinks import files as sinks
 from txnscore.streaming import features as feature_streams
@@ -124,3 +125,33 @@ def test_features_and_labels_follow_the_bronze_table(spark, scratch_dir):
     assert read("features").columns == ["transaction_id", "Amount", "merchant_id"]
     assert counted(read("features")) == counted(bronze.drop("Class"))
     assert counted(read("labels").select("transaction_id", "fraud")) == counted(bronze.select("transaction_id", "Class"))
+
+
+def test_landing_files_are_taken_back_by_arrival(spark, scratch_dir):
+    store = FeatureStore(spark, run_database("rollback_test"))
+    stored = spark.createDataFrame([(1, 1.0)], "transaction_id bigint, Amount double")
+    store.create_table("t", "transaction_id", stored.schema)
+    store.write_table("t", stored)
+    folder = f"{scratch_dir}/taken back"
+    os.makedirs(folder)
+    start = dt.datetime(2026, 3, 3, 6, tzinfo=dt.UTC)
+    # Made-up files, one an hour; each changes key 1 and adds a key of its own.
+    for hour in range(4):
+        path = f"{folder}/file {hour}.json"
+        with open(path, "w") as f:
+            f.writelines(json.dumps({"transaction_id": k, "Amount": hour + 0.5}) + "\n" for k in (1, 10 + hour))
+        os.utime(path, ((start + dt.timedelta(hours=hour)).timestamp(),) * 2)
+
+    def amounts() -> dict:
+        return {r.transaction_id: r.Amount for r in store.read_table("t").collect()}
+
+    def merge() -> dict:
+        feature_streams.stream_feature_upsert(spark, folder, store, "t", f"{scratch_dir}/rollback-ck", f"{scratch_dir}/rollback-bad")
+        return amounts()
+
+    assert merge() == {1: 3.5, 10: 0.5, 11: 1.5, 12: 2.5, 13: 3.5}
+    for _ in range(2):
+        feature_streams.take_back_files(spark, folder, store, "t", start + dt.timedelta(hours=2), dt.datetime(2026, 3, 3, 10))
+        assert amounts() == merge() == {1: 1.5, 10: 0.5, 11: 1.5}
+    feature_streams.take_back_files(spark, folder, store, "t", start, start + dt.timedelta(hours=1))
+    assert amounts() == {1: 1.5, 11: 1.5}

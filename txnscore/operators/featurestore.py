@@ -14,6 +14,9 @@ log into a new snapshot. A micro-batch therefore costs its own size, not the
 table's. ``db.name__seen<k>`` keeps a digest of every record folded so far, so
 that one delivered again later still changes nothing.
 
+Until the log is folded, what came from a faulty source can be taken back:
+``db.name__withdrawn<k>`` lists such sources, and reads leave their rows out.
+
 Repointing the view switches snapshot, log and digests at once, so a write that
 is interrupted at any point changes no read. The tables of the snapshot before
 stay until the next write, for readers at work. Batch writes and ``compact``
@@ -39,9 +42,11 @@ PROP_TS_KEYS = "txnscore.timestamp_keys"
 PROP_VERSION = "txnscore.snapshot"
 PROP_PREVIOUS = "txnscore.previous_snapshot"
 PROP_SEQUENCE = "txnscore.sequence_by"
-# Change log: the record's digest, its place in the batch, and the partition columns.
-RECORD_COL, PLACE_COL = "_record", "_place"
+# Change log: the record's digest, its place in the batch, where it came from, and the partition columns.
+RECORD_COL, PLACE_COL, SOURCE_COL = "_record", "_place", "_source"
 COMMIT_COL, STREAM_COL, BATCH_COL = "_commit", "_stream", "_batch"
+# Tables that belong to one snapshot.
+SNAPSHOT_TABLES = ("v", "changes", "seen", "withdrawn")
 
 
 class FeatureTableError(ValueError):
@@ -122,10 +127,17 @@ class FeatureStore:
         return self._q(f"{name}__v{k}")
 
     def _side_table(self, spec: FeatureTableSpec, kind: str) -> DataFrame | None:
-        """The change log (``changes``) or digests (``seen``) of the current snapshot, if any."""
+        """The digests (``seen``) or withdrawn sources of the current snapshot, or its change log, if any."""
         name = f"{self.database}.{spec.name}__{kind}{spec.snapshot}"
         return self.spark.table(name) if self.spark.catalog.tableExists(name) else None
 
+    def _changes(self, spec: FeatureTableSpec) -> DataFrame | None:
+        """The change log without rows of withdrawn sources, or None."""
+        changes, withdrawn = self._side_table(spec, "changes"), self._side_table(spec, "withdrawn")
+        if changes is None or withdrawn is None:
+            return changes
+        return changes.join(withdrawn, SOURCE_COL, "left_anti")
+
     # ----------------------------------------------------------------- spec
     def table_exists(self, name: str) -> bool:
         return self.spark.catalog.tableExists(f"{self.database}.{name}")
@@ -257,9 +269,9 @@ class FeatureStore:
     def _commit(self, spec: FeatureTableSpec, result: DataFrame) -> None:
         tables = {t.name for t in self.spark.catalog.listTables(self.database)}
         nxt = spec.snapshot + 1
-        while tables & {f"{spec.name}__{kind}{nxt}" for kind in ("v", "changes", "seen")}:
+        while tables & {f"{spec.name}__{kind}{nxt}" for kind in SNAPSHOT_TABLES}:
             nxt += 1
-        seen, changes = self._side_table(spec, "seen"), self._side_table(spec, "changes")
+        seen, changes = self._side_table(spec, "seen"), self._changes(spec)
         if changes is not None:
             folded = changes.select(RECORD_COL)
             seen = (folded if seen is None else folded.union(seen)).distinct()
@@ -268,12 +280,12 @@ class FeatureStore:
         result.write.format("parquet").saveAsTable(f"{self.database}.{spec.name}__v{nxt}")
         self._point_view(spec, nxt)
         if spec.previous is not None:
-            for kind in ("v", "changes", "seen"):
+            for kind in SNAPSHOT_TABLES:
                 self.spark.sql(f"DROP TABLE IF EXISTS {self._q(f'{spec.name}__{kind}{spec.previous}')}")
 
     # ----------------------------------------------------------- change log
     def append_changes(self, name: str, df: DataFrame, batch_id: int, order: str | None = None,
-                       stream: str = "", record: str | None = None) -> None:
+                       stream: str = "", record: str | None = None, source: str | None = None) -> None:
         """Write one micro-batch of changes; rewriting the same batch of a stream replaces it.
 
         ``order`` names a column, a string or a whole number from 0, ranking rows
@@ -282,16 +294,18 @@ class FeatureStore:
         ``stream`` tells apart the streams that write to the table. ``record``
         names a column with the text each row was read from: equal texts are the
         same record delivered again. Without it, rows with equal values are.
+        ``source`` names a column that tells where a row came from, for :meth:`withdraw`.
         """
         spec = self.get_table(name)
-        extra = {c for c in (order, record) if c}
+        extra = {c for c in (order, record, source) if c}
         place = F.col(order).cast("string") if order else F.lit("")
         if order and dict(df.dtypes)[order] != "string":
             place = F.lpad(place, 20, "0")
         # to_json() keeps apart rows whose value only moved to another column.
         text = F.col(record) if record else F.to_json(F.struct(*[c for c in df.columns if c not in extra]))
-        rows = self._align(spec, df, extra=[F.sha2(text, 256).alias(RECORD_COL), place.alias(PLACE_COL)],
-                           ignore=list(extra))
+        origin = F.col(source) if source else F.lit(None)
+        rows = self._align(spec, df, extra=[F.sha2(text, 256).alias(RECORD_COL), place.alias(PLACE_COL),
+                                            origin.cast("string").alias(SOURCE_COL)], ignore=list(extra))
         self.validate_source(spec, rows, allow_duplicates=bool(order or spec.sequence_by))
         tbl = f"{self.database}.{name}__changes{spec.snapshot}"
         writer = hashlib.sha256(stream.encode()).hexdigest()[:16]
@@ -311,6 +325,22 @@ class FeatureStore:
         out.sparkSession.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
         out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").insertInto(tbl)
 
+    def withdraw(self, name: str, sources: DataFrame) -> None:
+        """Take back every change that came from ``sources``, a frame with one column of their names.
+
+        The table then reads as if they had never delivered anything: their keys
+        return to the latest other change or the stored row, and a record that
+        another source repeats counts from there. A batch written again stays
+        withdrawn. Changes folded by a batch write or :meth:`compact` are part of
+        the stored rows and remain. Withdrawing a source twice changes nothing.
+        """
+        spec = self.get_table(name)
+        named = sources.toDF(SOURCE_COL).select(F.col(SOURCE_COL).cast("string")).dropna().distinct()
+        known = self._side_table(spec, "withdrawn")
+        if known is not None:
+            named = named.join(known, SOURCE_COL, "left_anti")
+        named.write.format("parquet").mode("append").saveAsTable(f"{self.database}.{name}__withdrawn{spec.snapshot}")
+
     def read_table(self, name: str, keys: DataFrame | None = None) -> DataFrame:
         """Current rows: the snapshot, with change-log rows replacing their keys.
 
@@ -326,7 +356,7 @@ class FeatureStore:
         pks = list(spec.primary_keys)
         if keys is not None:
             base = base.join(keys.select(*pks).distinct(), pks, "left_semi")
-        changes, seen = self._side_table(spec, "changes"), self._side_table(spec, "seen")
+        changes, seen = self._changes(spec), self._side_table(spec, "seen")
         if changes is None:
             return base
         if keys is not None:
