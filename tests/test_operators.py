@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from txnscore.functions.trees import Node, Tree, TreeEnsemble, predict_arrays
+from txnscore.models.gold import read_gold, refresh_gold
 from txnscore.operators import history, imputation, metrics
 from txnscore.operators.featurestore import FeatureLookup, FeatureStore, FeatureTableError
 from txnscore.operators.ids import with_dense_id
@@ -306,3 +307,26 @@ def test_running_last_agrees_with_a_plain_window_under_a_hot_key(spark):
     for _ in range(2):
         got = running_last(rows, ["k"], ["t"], "v", "out")
         assert got.join(want, ["k", "t"]).where(~F.col("out").eqNullSafe(F.col("want"))).count() == 0
+
+
+def test_gold_scores_again_only_what_changed(spark, scratch_dir):
+    folder, nan = f"{scratch_dir}/gold", float("nan")
+    nodes = {0: Node("Amount", 100.0, 1, 2, None), 1: Node(None, None, None, None, -1.0), 2: Node(None, None, None, None, 1.0)}
+    model = TreeEnsemble("m", 1, [Tree(0, 1.0, nodes)], {"Amount": 0.0}, ["Amount"])
+    keys = spark.createDataFrame([(k,) for k in (1, 1, 2, 3, 4, 5, 6, None)], "transaction_id bigint")
+
+    def refresh(number, rows):
+        """Made-up feature rows: key, amount and a column that the model ignores."""
+        features = spark.createDataFrame(rows, "transaction_id bigint, Amount double, note string")
+        refresh_gold(spark, keys, features, model, folder, number)
+        return _rows(read_gold(spark, folder), "transaction_id", "first_prediction", "prediction", "rescored")
+
+    first = [(1, 5.0, "a"), (2, 500.0, None), (3, None, None), (4, 0.0, "d"), (9, 500.0, "not asked for")]
+    expected = [(1, 0, 0, 0), (2, 1, 1, 0), (3, 0, 0, 0), (4, 0, 0, 0), (5, 0, 0, 0), (6, 0, 0, 0)]
+    assert refresh(0, first) == expected and refresh(1, first) == expected
+    # 1 crosses the threshold, 2 changes its note only, 3 turns from NULL to NaN, -0.0 equals 0.0, and 5 gets an empty row
+    second = [(1, 101.0, "a"), (2, 500.0, "b"), (3, nan, None), (4, -0.0, "d"), (5, None, None)]
+    expected = [(1, 0, 1, 1), (2, 1, 1, 1), (3, 0, 0, 1), (4, 0, 0, 0), (5, 0, 0, 1), (6, 0, 0, 0)]
+    assert refresh(2, second) == expected and refresh(2, second) == expected and refresh(3, second) == expected
+    # 2 loses its row
+    assert refresh(4, [r for r in second if r[0] != 2])[1] == (2, 1, 0, 2)
