@@ -174,6 +174,25 @@ def test_fingerprints_estimate_weighted_jaccard(spark):
     assert pair.select(weighted_sampling.likeness(F.col("a"), F.col("b"), 200)).first()[0] == pytest.approx(1 / 3, abs=0.12)
 
 
+def test_fingerprints_weigh_repeated_phrases(spark):
+    # Made up: the same lines, said once, four times and with every other line said four times.
+    lines = [f"line{i} says word{i}" for i in range(80)]
+    texts = [" ".join(lines), " ".join(line for line in lines for _ in range(4)),
+             " ".join(line for i, line in enumerate(lines) for _ in range(4 if i % 2 else 1))]
+    rows = spark.createDataFrame(list(enumerate(texts)), "id int, text string")
+    prints = {r.id: r.fingerprint for r in weighted_sampling.fingerprint_texts(rows, ["id"], "text", 400).collect()}
+
+    def phrases(text):
+        words = text.split()
+        return Counter(zip(words, words[1:], words[2:]))
+
+    for a, b in ((0, 1), (0, 2), (1, 2)):
+        one, two = phrases(texts[a]), phrases(texts[b])
+        truth = sum((one & two).values()) / sum((one | two).values())
+        pair = spark.createDataFrame([(prints[a], prints[b])], "a string, b string")
+        assert pair.select(weighted_sampling.likeness(F.col("a"), F.col("b"), 400)).first()[0] == pytest.approx(truth, abs=0.1)
+
+
 def test_fingerprints_survive_one_edit_in_any_script(spark):
     # Made up: texts without punctuation or blanks, each with one change in the middle.
     han = "".join(chr(0x4E00 + i * 37 % 5000) for i in range(300))
