@@ -108,3 +108,14 @@ def test_incidents_do_not_depend_on_order_or_batches(spark, scratch_dir):
             spark.createDataFrame(rows[start:start + 40], schema).write.mode("append").parquet(f"{base}/in")
             got = events.stream_incidents(spark, spark.readStream.schema(schema).parquet(f"{base}/in"), MODEL, f"{base}/out", f"{base}/ck")
             assert {tuple(r) for r in got.collect()} == plain_incidents(set(rows[:start + 40]))
+
+
+def test_flagged_rows_without_an_amount_count_as_zero(spark, scratch_dir):
+    schema = "merchant_id bigint, Time double, V1 double, Amount double"
+    rows = [(1, 0.0, 500.0, None), (1, 60.0, 500.0, 2.5), (1, 120.0, 500.0, float("nan")), (2, 0.0, 500.0, None), (2, 60.0, 5.0, 1.0)]
+    # Flags V1 above 100, whatever the amount is.
+    model = TreeEnsemble("m", 1, [Tree(0, 1.0, MODEL.trees[0].nodes | {0: Node("V1", 100.0, 1, 2, None)})], {"V1": 0.0})
+    spark.createDataFrame(rows, schema).write.parquet(f"{scratch_dir}/in")
+    stream = spark.readStream.schema(schema).parquet(f"{scratch_dir}/in")
+    got = events.stream_incidents(spark, stream, model, f"{scratch_dir}/out", f"{scratch_dir}/ck")
+    assert {tuple(r) for r in got.collect()} == {(1, at(0), at(120), 3, 2.5, True), (2, at(0), at(0), 1, 0.0, False)}
