@@ -19,7 +19,7 @@ from txnscore.sinks import files as sinks
 from txnscore.streaming import features as feature_streams
 from txnscore.streaming import landing
 from txnscore.streaming import tables as table_streams
-from txnscore.streaming.core import write_batch_once
+from txnscore.streaming.core import LOCAL_LOG_WRITER, LOG_WRITER, run_available, write_batch_once
 
 MOMENT = dt.datetime(2026, 3, 2, 1, 2, 3, 456789)
 LABELS = [(1, 0, MOMENT), (1, 0, MOMENT), (2, 1, None)]
@@ -94,6 +94,28 @@ def test_a_batch_that_failed_between_two_sinks_is_in_both_once(spark, scratch_di
     assert Counter(batch for batch, _ in a.elements()) == {"0": 4, "1": 4, "2": 4}
 
 
+def test_a_local_checkpoint_is_written_without_shell_commands(spark, scratch_dir):
+    seen = []
+
+    def copy(stop_after: int | None = None) -> None:
+        def write(batch, batch_id):
+            if batch_id == stop_after:
+                raise OSError("stopped")
+            seen.append((batch.sparkSession.conf.get(LOG_WRITER, None), [r.id for r in batch.collect()]))
+        stream = spark.readStream.schema("id bigint").option("maxFilesPerTrigger", 1).parquet(f"{scratch_dir}/in")
+        run_available(stream.writeStream.foreachBatch(write), f"{scratch_dir}/ck")
+
+    for i in range(3):
+        spark.createDataFrame([(i,)], "id bigint").coalesce(1).write.mode("append").parquet(f"{scratch_dir}/in")
+    with pytest.raises(Exception, match="stopped"):
+        copy(stop_after=1)
+    assert spark.conf.get(LOG_WRITER, None) is None
+    copy()
+    copy()
+    assert {writer for writer, _ in seen} == {LOCAL_LOG_WRITER}
+    assert sorted(i for _, ids in seen for i in ids) == [0, 1, 2]
+
+
 def test_a_stream_of_keys_sees_the_table_of_its_time(spark, scratch_dir):
     state = {"rows": [(1, 5.0), (2, None)]}
     reader = lambda keys: spark.createDataFrame(state["rows"], "transaction_id bigint, Amount double").join(
