@@ -2,9 +2,11 @@
 
 import pytest
 from pyspark.errors import AnalysisException
+from pyspark.sql import types as T
 
 from txnscore.plans import io_jobs, landing_jobs
 from txnscore.plans.tables import run_database
+from txnscore.sources import records
 
 
 def test_bad_lines_are_quarantined(spark, sf01, scratch_dir):
@@ -35,3 +37,18 @@ def test_reload_replaces_landing_files_and_keeps_tables(spark, scratch_dir):
     assert max(r["count"] for r in files.groupBy("path").count().collect()) <= 4
     assert spark.table(f"{database}.card_transaction_features").count() == 10
     assert spark.catalog.currentDatabase() == current
+
+
+def test_a_record_is_converted_once_for_all_its_fields(spark):
+    # These lines are made up for the test.
+    lines = ['{"ID": 1, "id": 2, "V1": 0.5, "other": [1]}', '{"v1": "0.5", "id": 1.5, "V2": 3}', "{}", "[]", "torn {"]
+    df = spark.createDataFrame([(line,) for line in lines], "line string")
+    schema = T.StructType.fromDDL
+    rows = records.parse_records(df, schema("id bigint, V1 double, V2 double, gone string")).collect()
+    assert [tuple(r) for r in rows] == [(1, 0.5, None, None), (None, None, 3.0, None), (None, None, None, None)]
+
+    def conversions(fields: int) -> int:
+        parsed = records.parse_records(df, schema(", ".join(f"V{i} double" for i in range(fields))))
+        return parsed._jdf.queryExecution().analyzed().toString().count("lambdafunction")
+
+    assert conversions(20) == conversions(1)
