@@ -73,6 +73,19 @@ def test_byte_bpe_decodes_missing_ids_and_forgets_long_texts(spark, monkeypatch)
         assert max(map(len, encoder.known), default=0) <= 64 and encoder.known.held <= 1 << 18
 
 
+def test_byte_bpe_remembers_a_word_once_whatever_follows_it():
+    with open(tokenizer("byte_bpe_multi_50k.tiktoken"), "rb") as f:
+        encoder = byte_bpe.PrefixEncoder(f.read())
+    library = tiktoken.Encoding("own", pat_str=byte_bpe.SPLIT_PATTERN, mergeable_ranks=encoder.ranks, special_tokens={})
+    # Made up: a word before different marks, then words that meet digits, marks and odd white space.
+    texts = [" Überzwölf, Überzwölf. Überzwölf! Überzwölf? Überzwölf\n",
+             "it's,it's\n\nit 've\n've a1,b2 слово,слово.\tλόγος\xa0λόγος; e\u0301e\u0301, _x_ ×÷, \n x\n\n"]
+    packed = encoder.encode(texts[:1])
+    assert sum("Überzwölf" in text for text in encoder.known) == 1
+    packed += encoder.encode(texts[1:])
+    assert [np.frombuffer(p, np.int32).tolist() for p in packed] == [library.encode_ordinary(t) for t in texts]
+
+
 def test_quality_measures_equal_a_plain_count(texts):
     def plain(text: str) -> tuple[int, ...]:
         words = re.findall(r"[^\x20\x09-\x0D]+", text)
